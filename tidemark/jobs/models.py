@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import gold, staging
+from tidemark import schemas
+from tidemark.plans import gold, replay, staging
 from tidemark.operators.history import merge_upsert, scd2_merge
-from tidemark.session import configure
+from tidemark.session import configure, scratch_dir
 from tidemark.sources.layers import layer_path, materialize, path_exists, publish_version, replace_table
 from tidemark.sources.tables import read_table
 
@@ -144,3 +145,37 @@ def fraud_monitoring(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     out = gold.fraud_monitoring(read_table(spark, root, "transaction_facts"))
     return replace_table(out, spark, "gold", "fraud_monitoring")
+
+
+# Replays --------------------------------------------------------------------
+
+def snapshot_multi_run(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and account history rebuilt from nothing by replaying the landed backlog run by run.
+
+    Both histories are published as new versions; the account history is returned.
+    """
+    configure(spark)
+    landing = _landing(spark, root)
+    customers = replay.history_replay(staging.customer_changes(landing), "customer_id")
+    publish_version(customers, spark, layer_path(spark, "snapshots", "customers_snapshot_replay"))
+    accounts = replay.history_replay(staging.account_changes(landing), "account_id")
+    return publish_version(accounts, spark, layer_path(spark, "snapshots", "accounts_snapshot_replay"))
+
+
+def fact_multi_run(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction fact rebuilt from nothing by replaying scheduled incremental runs.
+
+    Each run's fact is published as a new version before the next run reads it.
+    Staged rows and the account dimension are materialized once and reused.
+    """
+    configure(spark)
+    stg = materialize(staging.stg_transactions(_landing(spark, root)), spark, "replay-stg")
+    dim_acc = materialize(gold.current_accounts(_dims(spark, root)[1]), spark, "replay-dim")
+    last = stg.agg(F.max(replay.run_index("ingestion_timestamp")).alias("k")).first()["k"]
+    table = scratch_dir(spark, "fact-replay")
+    fact = spark.createDataFrame([], schemas.TRANSACTION_FACTS)
+    for k in range(1, (last or 0) + 1):
+        run_ts = replay.run_time(F.lit(k))
+        visible = stg.where(F.col("ingestion_timestamp") <= run_ts)
+        fact = publish_version(gold.fact_incremental(fact, visible, dim_acc, run_ts), spark, table)
+    return fact
