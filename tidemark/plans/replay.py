@@ -37,7 +37,7 @@ def _fold(key: str):
     """Per key: apply the run-by-run type 2 rules to its events, sorted by run."""
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("k")
+        pdf = pdf.sort_values("run_no")
         out = []
         open_k = open_from = None
         closed_end = None
@@ -46,18 +46,18 @@ def _fold(key: str):
             upd = None if pd.isna(row.updated_at) else row.updated_at
             if open_k is None and present:
                 returning = closed_end is not None and (upd is None or upd <= closed_end)
-                open_k, open_from = row.k, (row.run_ts if returning else upd)
+                open_k, open_from = row.run_no, (row.run_ts if returning else upd)
             elif open_k is not None and present and upd is not None and open_from is not None and upd > open_from:
                 out.append((getattr(row, key), open_k, open_from, upd))
                 closed_end = upd if closed_end is None else max(closed_end, upd)
-                open_k, open_from = row.k, upd
+                open_k, open_from = row.run_no, upd
             elif open_k is not None and not present:
                 out.append((getattr(row, key), open_k, open_from, row.run_ts))
                 closed_end = row.run_ts if closed_end is None else max(closed_end, row.run_ts)
                 open_k = open_from = None
         if open_k is not None:
             out.append((pdf[key].iloc[0], open_k, open_from, None))
-        return pd.DataFrame(out, columns=[key, "k", "dbt_valid_from", "dbt_valid_to"])
+        return pd.DataFrame(out, columns=[key, "run_no", "dbt_valid_from", "dbt_valid_to"])
 
     return fold
 
@@ -69,17 +69,18 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
     ``changes`` are typed silver rows (all changes, keyless rows dropped); rows
     with no ingestion time are never seen by a run.
     """
-    rows = changes.where(F.col("ingestion_timestamp").isNotNull()).withColumn("k", run_index("ingestion_timestamp",
+    rows = changes.where(F.col("ingestion_timestamp").isNotNull()).withColumn("_run", run_index("ingestion_timestamp",
                                                                                              start, hours))
-    per_run = latest_per_key(rows, [key, "k"], desc_nulls_first(*staging.LATEST_ORDER))
+    per_run = latest_per_key(rows, [key, "_run"], desc_nulls_first(*staging.LATEST_ORDER))
     cols = changes.columns
     order = F.struct(*[x for c in staging.LATEST_ORDER for x in (F.col(c).isNull(), F.col(c))])
-    w = Window.partitionBy(key).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = per_run.select("k", F.max(F.struct(order.alias("o"), F.struct(*cols).alias("r"))).over(w)
+    w = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    current = per_run.select("_run", F.max(F.struct(order.alias("o"), F.struct(*cols).alias("r"))).over(w)
                              .alias("_best"))
-    events = current.select("k", "_best.r.*")
-    events = events.withColumn("run_ts", run_time(F.col("k"), start, hours))
-    slim = events.select(key, "k", F.col("cdc_operation").alias("op"), "updated_at", "run_ts")
+    events = current.select("_run", "_best.r.*")
+    events = events.withColumn("run_ts", run_time(F.col("_run"), start, hours))
+    slim = events.select(key, F.col("_run").alias("run_no"), F.col("cdc_operation").alias("op"), "updated_at", "run_ts")
     versions = slim.groupBy(key).applyInPandas(
-        _fold(key), f"{key} bigint, k int, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz")
-    return versions.join(events.drop("run_ts"), [key, "k"]).select(*cols, "dbt_valid_from", "dbt_valid_to")
+        _fold(key), f"{key} bigint, run_no int, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz")
+    versions = versions.withColumnRenamed("run_no", "_run")
+    return versions.join(events.drop("run_ts"), [key, "_run"]).select(*cols, "dbt_valid_from", "dbt_valid_to")
