@@ -19,9 +19,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session("local[4]", shuffle_partitions=8, app="tidemark-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = str(tmp_path_factory.mktemp("checkpoint"))
-        s.sparkContext.setCheckpointDir(d)
-        s.conf.set("spark.checkpoint.dir", d)
+    if s.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
     yield s
     s.stop()
