@@ -7,6 +7,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -196,14 +197,16 @@ def test_statement_running_total_matches_sequential_sum(spark):
         x[3] for x in legs if x[1] is not None or True) - 0
 
 
-def test_history_replay_matches_run_by_run_merge(spark):
+@pytest.mark.parametrize("ops", [("c", "u", "u"), ("c", "u", "u", "d")])
+def test_history_replay_matches_run_by_run_merge(spark, ops):
     rows = []
     rnd = random.Random(5)
     for i in range(120):
-        k = rnd.choice([1, 1, 1, 2, 3, 4])
+        k = rnd.choice([1, 1, 1, 2, 3, 4, 5, 6])
         ing = T(2025, 3, 1) + dt.timedelta(minutes=rnd.randrange(60 * 30))
         upd = None if rnd.random() < 0.05 else T(2025, 2, 1) + dt.timedelta(minutes=rnd.randrange(60 * 40))
-        rows.append((k, f"v{i}", upd, rnd.choice(["c", "u", "u", "d"]), i, ing))
+        op = rnd.choice(ops) if k < 5 else "u"
+        rows.append((k, f"v{i}", upd, op, i, ing))
     changes = spark.createDataFrame(rows, "k bigint, v string, updated_at timestamp_ntz, cdc_operation string, "
                                           "source_lsn bigint, ingestion_timestamp timestamp_ntz") \
         .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.col("source_lsn"))

@@ -79,8 +79,32 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
                              .alias("_best"))
     events = current.select("_run", "_best.r.*")
     events = events.withColumn("run_ts", run_time(F.col("_run"), start, hours))
-    slim = events.select(key, F.col("_run").alias("run_no"), F.col("cdc_operation").alias("op"), "updated_at", "run_ts")
-    versions = slim.groupBy(key).applyInPandas(
+    return _versions(events, key).select(*cols, "dbt_valid_from", "dbt_valid_to")
+
+
+def _versions(events: DataFrame, key: str) -> DataFrame:
+    """Version rows from per-run events.
+
+    Keys that never leave the source take the vectorized path: their current
+    ``updated_at`` only grows (a NULL, once current, stays current), so a version
+    opens at the first event and wherever ``updated_at`` rises, and ends where
+    the next one starts.  Keys with a run in which they left the source (their
+    latest change is a delete) are folded run by run in ``applyInPandas``.
+    """
+    absent = F.max(F.col("cdc_operation").eqNullSafe("d").cast("int")).over(Window.partitionBy(key))
+    tagged = events.withColumn("_leaves", absent == 1)
+    w = Window.partitionBy(key).orderBy("_run")
+    prev = F.lag("updated_at").over(w)
+    first = F.lag("_run").over(w).isNull()
+    simple = tagged.where(~F.col("_leaves")).withColumn("_opens", first | (prev.isNotNull() & (F.col("updated_at") > prev)))
+    opened = simple.where("_opens").withColumn("dbt_valid_from", F.col("updated_at"))
+    simple_versions = opened.withColumn("dbt_valid_to", F.lead("dbt_valid_from").over(w)).drop("_opens")
+
+    complex_events = tagged.where(F.col("_leaves"))
+    slim = complex_events.select(key, F.col("_run").alias("run_no"), F.col("cdc_operation").alias("op"),
+                                 "updated_at", "run_ts")
+    folded = slim.groupBy(key).applyInPandas(
         _fold(key), f"{key} bigint, run_no int, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz")
-    versions = versions.withColumnRenamed("run_no", "_run")
-    return versions.join(events.drop("run_ts"), [key, "_run"]).select(*cols, "dbt_valid_from", "dbt_valid_to")
+    folded = folded.withColumnRenamed("run_no", "_run")
+    complex_versions = folded.join(complex_events, [key, "_run"])
+    return simple_versions.drop("_leaves", "run_ts").unionByName(complex_versions.drop("_leaves", "run_ts"))
