@@ -97,18 +97,15 @@ def fact_transactions_full_rebuild(spark: SparkSession, root: str, run_ts: str =
                          "fact_transactions", partition_by=["transaction_day"]).select(*gold.FACT_COLUMNS)
 
 
-def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Merge newly landed transaction changes into the fact left by the previous run.
-
-    The new fact is materialized once.  In the persisted gold table only the
-    transaction dates the run changes (new rows' dates and replaced rows' old
-    dates) are rewritten, by dynamic partition overwrite, which publishes all of
-    them together when the write commits; a replay rewrites the same content.
+def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` into ``target`` and persist the result as gold.fact_transactions.
+
+    The result is materialized once.  In the persisted table, partitioned by
+    transaction date, only the dates the merge changes (new rows' dates and
+    replaced rows' old dates) are rewritten, by dynamic partition overwrite,
+    which publishes all of them together when the write commits; a replay
+    rewrites the same content.
     """
-    configure(spark)
-    target = read_table(spark, root, "transaction_facts")
-    stg = staging.stg_transactions(_landing(spark, root))
-    new_rows = materialize(gold.fact_delta_rows(target, stg, _dims(spark, root)[1], run_ts), spark, "fact-delta")
     result = materialize(
         merge_upsert(target.select(*gold.FACT_COLUMNS), new_rows, "transaction_id")
         .withColumn("transaction_day", F.to_date("transaction_date")),
@@ -124,6 +121,15 @@ def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_
     return result.select(*gold.FACT_COLUMNS)
 
 
+def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Merge newly landed transaction changes into the fact left by the previous run."""
+    configure(spark)
+    target = read_table(spark, root, "transaction_facts")
+    stg = staging.stg_transactions(_landing(spark, root))
+    new_rows = materialize(gold.fact_delta_rows(target, stg, _dims(spark, root)[1], run_ts), spark, "fact-delta")
+    return persist_fact(spark, target, new_rows)
+
+
 def account_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current accounts with gross activity from the fact; replaces gold.account_summary."""
     configure(spark)
