@@ -225,3 +225,83 @@ def test_history_replay_matches_run_by_run_merge(spark, ops):
             break
         k += 1
     assert got == sorted(tuple(r) for r in history.collect())
+
+
+def test_streamed_latest_accounts_equal_batch(spark, data_dir):
+    from tidemark.jobs import feed, streams
+
+    root = f"{data_dir}/sf0.001"
+    streamed = streams.streaming_latest_accounts(spark, root)
+    batch = feed.account_state_as_of(spark, root, "9999-12-31 00:00:00")
+    cols = ["account_id", "customer_id", "account_type", "account_status", "currency", "balance", "updated_at",
+            "kafka_partition", "kafka_offset"]
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, batch.select(*cols).collect()), key=repr)
+
+
+def test_streamed_fraud_flags_equal_batch(spark, data_dir):
+    from tidemark.jobs import streams
+    from tidemark.plans.feed import decode_change_records
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    streamed = streams.streaming_fraud_monitoring(spark, root)
+    stg = staging.without_deletes(staging.stg_transactions(decode_change_records(
+        read_table(spark, root, "change_messages"))))
+    latest = staging.latest_transactions(stg).select(
+        "transaction_id", "account_id", "amount", "transaction_type", "transaction_status", "transaction_date")
+    from tidemark.streaming.changes import fraud_from_state
+    batch = fraud_from_state(latest)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_landing_stream_restart_lands_nothing_twice(spark, data_dir):
+    from tidemark.jobs import streams
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    landed = streams.change_stream_landing(spark, root)
+    again = streams.change_stream_landing(spark, root)
+    assert landed.count() == again.count() == read_table(spark, root, "change_messages").count()
+    keys = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_key", "kafka_timestamp", "payload"]
+    resumed = streams.stream_restart_resume(spark, root)
+    assert sorted(map(tuple, resumed.select(*keys).collect()), key=repr) == \
+        sorted(map(tuple, landed.select(*keys).collect()), key=repr)
+
+
+def test_approximate_percentiles_are_within_rank_bounds(spark, data_dir):
+    import math
+
+    from tidemark.jobs import sources
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    out = {r.transaction_type: r for r in sources.amount_quantiles_by_type(spark, root).collect()}
+    tx = read_table(spark, root, "bank_transactions").where("amount IS NOT NULL").collect()
+    for ty, r in out.items():
+        amounts = sorted(float(t.amount) for t in tx if t.transaction_type == ty)
+        n = len(amounts)
+        assert r.transactions == n and r.max_amount == amounts[-1]
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def test_heavy_hitters_against_exact_counts(spark, data_dir):
+    from collections import Counter
+
+    from tidemark.jobs import feed
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    got = {r.key_text: r.est_messages for r in feed.heavy_hitter_keys(spark, root).collect()}
+    rows = read_table(spark, root, "change_messages").select("key").collect()
+    n = len(rows)
+    exact = Counter(bytes(r.key).decode("utf-8", errors="replace") for r in rows if r.key)
+    for k, c in exact.items():
+        if c >= 0.01 * n:
+            assert k in got
+        if c < 0.005 * n:
+            assert k not in got
+    for k, est in got.items():
+        assert abs(est - exact[k]) <= 0.005 * n

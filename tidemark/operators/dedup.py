@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,24 @@ def desc_nulls_first(*names: str) -> list[Column]:
     return [F.col(n).desc_nulls_first() for n in names]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   drop_null_keys: bool = False) -> DataFrame:
     """Keep the first row of each key under ``order``; on a full tie any one.
 
     Planned as ``row_number() == 1`` so Spark inserts a partial group limit
     before the shuffle: a hot key is cut to one row per input partition on the
     map side and never gathers all its rows in one task.
+
+    With ``drop_null_keys`` rows with a NULL key are dropped after ranking (the
+    NULL group is cut to one row per partition like any other).  Dropping them
+    here instead of before keeps the key test from being pushed below the
+    projection that computes the key, where it would evaluate that projection
+    (such as a JSON parse) a second time.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    first = F.col("_rank") == 1
+    if drop_null_keys:
+        keep = F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]), first).otherwise(False)
+    else:
+        keep = first
+    return df.withColumn("_rank", F.row_number().over(w)).where(keep).drop("_rank")

@@ -88,15 +88,14 @@ def incremental_rows(staged: DataFrame, target: DataFrame, key: str, time_col: s
     """Staged rows newer than the target's high-water mark, or whose key the target lacks.
 
     ``time_col`` must be strictly greater than the mark; a NULL time only enters
-    through the unseen-key branch.  The mark is a scalar subquery evaluated once,
-    so it costs no join; only the rows at or before it are anti-joined by key.
+    through the unseen-key branch.  The mark is a scalar subquery evaluated once.
+    Staged rows are read once and tagged by a left join with the target's
+    distinct keys (partially aggregated, so repeated target rows never fan out).
     """
     mark = high_water_mark(target, time_col)
-    t = F.col(time_col)
-    newer = staged.where(t > mark)
-    rest = staged.where(t.isNull() | (t <= mark))
-    unseen = rest.join(target.select(key), key, "left_anti")
-    return newer.unionByName(unseen)
+    known = target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    tagged = staged.join(known, key, "left")
+    return tagged.where((F.col(time_col) > mark) | F.col("_known").isNull()).drop("_known")
 
 
 def merge_upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

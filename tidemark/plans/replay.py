@@ -66,10 +66,10 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
                    hours: int = RUN_INTERVAL_HOURS) -> DataFrame:
     """Type 2 history after replaying every scheduled run over typed changes of one entity.
 
-    ``changes`` are typed silver rows (all changes, keyless rows dropped); rows
-    with no ingestion time are never seen by a run.
+    ``changes`` are typed silver rows of every change; keyless rows are dropped
+    and rows with no ingestion time are never seen by a run.
     """
-    rows = changes.where(F.col("ingestion_timestamp").isNotNull()).withColumn("_run", run_index("ingestion_timestamp",
+    rows = changes.where(F.col(key).isNotNull() & F.col("ingestion_timestamp").isNotNull()).withColumn("_run", run_index("ingestion_timestamp",
                                                                                              start, hours))
     per_run = latest_per_key(rows, [key, "_run"], desc_nulls_first(*staging.LATEST_ORDER))
     cols = changes.columns

@@ -78,7 +78,7 @@ def change_metadata(txid_name: str = "transaction_id") -> list[Column]:
 
 
 def customer_changes(changes: DataFrame) -> DataFrame:
-    """Every customer change as a typed row, keyless rows dropped."""
+    """Every customer change as a typed row, keyless rows included."""
     p = parsed_changes(changes, "customers")
     return p.select(
         try_integer(_after("customer_id")).alias("customer_id"),
@@ -89,11 +89,11 @@ def customer_changes(changes: DataFrame) -> DataFrame:
         try_timestamp(_after("created_at")).alias("created_at"),
         try_timestamp(_after("updated_at")).alias("updated_at"),
         *change_metadata(),
-    ).where(F.col("customer_id").isNotNull())
+    )
 
 
 def account_changes(changes: DataFrame) -> DataFrame:
-    """Every account change as a typed row, keyless rows dropped."""
+    """Every account change as a typed row, keyless rows included."""
     p = parsed_changes(changes, "accounts")
     return p.select(
         try_integer(_after("account_id")).alias("account_id"),
@@ -105,7 +105,7 @@ def account_changes(changes: DataFrame) -> DataFrame:
         try_timestamp(_after("created_at")).alias("created_at"),
         try_timestamp(_after("updated_at")).alias("updated_at"),
         *change_metadata(),
-    ).where(F.col("account_id").isNotNull())
+    )
 
 
 def stg_transactions(changes: DataFrame) -> DataFrame:
@@ -125,12 +125,14 @@ def stg_transactions(changes: DataFrame) -> DataFrame:
 
 def stg_customers(changes: DataFrame) -> DataFrame:
     """Latest typed row per customer."""
-    return latest_per_key(customer_changes(changes), ["customer_id"], desc_nulls_first(*LATEST_ORDER))
+    return latest_per_key(customer_changes(changes), ["customer_id"], desc_nulls_first(*LATEST_ORDER),
+                          drop_null_keys=True)
 
 
 def stg_accounts(changes: DataFrame) -> DataFrame:
     """Latest typed row per account.  Deletes carry no ``after`` and so never remove an account."""
-    return latest_per_key(account_changes(changes), ["account_id"], desc_nulls_first(*LATEST_ORDER))
+    return latest_per_key(account_changes(changes), ["account_id"], desc_nulls_first(*LATEST_ORDER),
+                          drop_null_keys=True)
 
 
 def latest_transactions(stg: DataFrame) -> DataFrame:
