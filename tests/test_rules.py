@@ -305,3 +305,38 @@ def test_heavy_hitters_against_exact_counts(spark, data_dir):
             assert k not in got
     for k, est in got.items():
         assert abs(est - exact[k]) <= 0.005 * n
+
+
+def test_initial_load_envelopes_round_trip(spark, data_dir):
+    """Envelopes built from the source tables parse back to the same rows through staging."""
+    from tidemark.jobs import sources
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    env = sources.snapshot_to_changes(spark, root).withColumn("kafka_partition", F.lit(0)) \
+        .withColumn("kafka_offset", F.monotonically_increasing_id()).withColumn("kafka_timestamp", F.lit(None).cast("string")) \
+        .withColumn("ingestion_timestamp", F.lit(None).cast("string")).withColumn("source_file", F.lit(None).cast("string"))
+    assert all(r.op == "r" for r in env.select(F.expr("try_variant_get(try_parse_json(payload), '$.op', 'string')")
+                                               .alias("op")).collect())
+    back = staging.stg_transactions(env).select(*schemas.BANK_TRANSACTIONS.fieldNames())
+    src = read_table(spark, root, "bank_transactions")
+    back = back.select(*[F.col(c).cast(src.schema[c].dataType) for c in src.columns])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
+    accounts = staging.account_changes(env).where("account_id IS NOT NULL").select(*schemas.BANK_ACCOUNTS.fieldNames())
+    src = read_table(spark, root, "bank_accounts")
+    accounts = accounts.select(*[F.col(c).cast(src.schema[c].dataType) for c in src.columns])
+    assert sorted(map(tuple, accounts.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
+
+
+def test_source_export_writes_the_input_rows(spark, data_dir):
+    from tidemark.jobs import sources
+    from tidemark.sources.layers import layer_path
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    counts = {r.table_name: r.rows_written for r in sources.source_table_export(spark, root).collect()}
+    for extract, table, _ in sources.SOURCE_TABLES:
+        src = read_table(spark, root, extract)
+        written = spark.read.schema(src.schema).parquet(layer_path(spark, "source", table))
+        assert counts[table] == src.count()
+        assert written.exceptAll(src).count() == 0 and src.exceptAll(written).count() == 0
