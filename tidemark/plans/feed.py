@@ -71,16 +71,21 @@ def keyless_change_quarantine(landing: DataFrame) -> DataFrame:
 
 
 def redelivery_report(landing: DataFrame) -> DataFrame:
-    """Broker records landed more than once, with copies, files, landing times and payload equality."""
+    """Broker records landed more than once, with copies, files, landing times and payload equality.
+
+    Payload equality is decided on a 128-bit digest of each copy's text, so the
+    shuffle carries 32 characters per record instead of whole payloads.
+    """
     ing = try_timestamp("ingestion_timestamp")
+    digest = F.md5(F.col("payload"))
     g = landing.groupBy("kafka_topic", "kafka_partition", "kafka_offset").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("source_file").alias("files"),
         F.min(ing).alias("first_ingested"),
         F.max(ing).alias("last_ingested"),
         F.count(F.when(F.col("payload").isNull(), 1)).alias("_nulls"),
-        F.min("payload").alias("_lo"),
-        F.max("payload").alias("_hi"),
+        F.min(digest).alias("_lo"),
+        F.max(digest).alias("_hi"),
     ).where("copies > 1")
     same = (F.col("_nulls") == F.col("copies")) | ((F.col("_nulls") == 0) & (F.col("_lo") == F.col("_hi")))
     return g.select("kafka_topic", "kafka_partition", "kafka_offset", "copies", "files", "first_ingested",
@@ -146,9 +151,9 @@ def current_accounts_applying_deletes(landing: DataFrame) -> DataFrame:
         payload_path("_v", "op").alias("_op"),
         try_integer(payload_path("_v", "source.lsn")).alias("source_lsn"),
         "kafka_partition", "kafka_offset", "ingestion_timestamp",
-    ).where(F.col("account_id").isNotNull())
+    )
     latest = latest_per_key(rows, ["account_id"], desc_nulls_first(
-        "source_lsn", "updated_at", "kafka_partition", "kafka_offset", "ingestion_timestamp"))
+        "source_lsn", "updated_at", "kafka_partition", "kafka_offset", "ingestion_timestamp"), drop_null_keys=True)
     return latest.where(~F.col("_op").eqNullSafe("d")).select(
         "account_id", "customer_id", "account_type", "account_status", "currency", "balance", "created_at",
         "updated_at")
@@ -200,24 +205,33 @@ def schema_drift_report(landing: DataFrame) -> DataFrame:
 
 
 def deleted_entities_report(landing: DataFrame) -> DataFrame:
-    """Customers and accounts with source deletes, and whether they still appear current."""
-    out = []
+    """Customers and accounts with source deletes, and whether they still appear current.
+
+    One pass over the landed rows: each row contributes its row-image key (the
+    key the current-state tables keep) and, for a delete, its deleted key; both
+    are folded per (table, key) in one partially aggregated group-by.
+    """
+    frames = []
     for table, key in [("customers", "customer_id"), ("accounts", "account_id")]:
         p = staging.parsed_changes(landing, table)
-        k = F.coalesce(try_integer(payload_path("_v", f"before.{key}")),
-                       try_integer(payload_path(parse_payload("kafka_key"), key)))
-        deletes = p.where(payload_path("_v", "op") == "d").select(
-            k.alias("entity_id"),
-            F.timestamp_millis(try_integer(payload_path("_v", "source.ts_ms"))).cast("timestamp_ntz").alias("_ts"),
-        ).where(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(
-            F.count(F.lit(1)).alias("deletes"), F.max("_ts").alias("deleted_at"))
-        current = (p.select(try_integer(payload_path("_v", f"after.{key}")).alias("entity_id"))
-                   .where(F.col("entity_id").isNotNull()).distinct()
-                   .withColumn("_present", F.lit(True)))
-        j = deletes.join(current, "entity_id", "left")
-        out.append(j.select(F.lit(table).alias("table_name"), "entity_id", "deletes", "deleted_at",
-                            F.coalesce(F.col("_present"), F.lit(False)).alias("still_current")))
-    return out[0].unionByName(out[1])
+        deleted = F.when(payload_path("_v", "op") == "d", F.coalesce(
+            try_integer(payload_path("_v", f"before.{key}")),
+            try_integer(payload_path(parse_payload("kafka_key"), key))))
+        ts = F.timestamp_millis(try_integer(payload_path("_v", "source.ts_ms"))).cast("timestamp_ntz")
+        keys = F.array(
+            F.struct(try_integer(payload_path("_v", f"after.{key}")).alias("entity_id"),
+                     F.lit(False).alias("is_delete"), F.lit(None).cast("timestamp_ntz").alias("ts")),
+            F.struct(deleted.alias("entity_id"), F.lit(True).alias("is_delete"), ts.alias("ts")),
+        )
+        frames.append(p.select(F.lit(table).alias("table_name"), F.explode(keys).alias("k"))
+                      .select("table_name", "k.*").where(F.col("entity_id").isNotNull()))
+    rows = frames[0].unionByName(frames[1])
+    g = rows.groupBy("table_name", "entity_id").agg(
+        F.count(F.when(F.col("is_delete"), 1)).alias("deletes"),
+        F.max(F.when(F.col("is_delete"), F.col("ts"))).alias("deleted_at"),
+        F.max((~F.col("is_delete")).cast("int")).alias("_current"))
+    return g.where("deletes > 0").select("table_name", "entity_id", "deletes", "deleted_at",
+                                         (F.col("_current") == 1).alias("still_current"))
 
 
 def stale_pending_transactions(stg_tx: DataFrame, as_of, max_age_hours: float = 24) -> DataFrame:
