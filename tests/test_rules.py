@@ -340,3 +340,43 @@ def test_source_export_writes_the_input_rows(spark, data_dir):
         written = spark.read.schema(src.schema).parquet(layer_path(spark, "source", table))
         assert counts[table] == src.count()
         assert written.exceptAll(src).count() == 0 and src.exceptAll(written).count() == 0
+
+
+def _envelope(tid, account, amount, when, lsn):
+    """A made-up transaction change record in the broker's layout."""
+    import json
+
+    after = {"transaction_id": tid, "account_id": account, "transaction_type": "DEPOSIT", "amount": amount,
+             "related_account_id": None, "transaction_status": "COMPLETED",
+             "transaction_date": when.isoformat() + "Z"}
+    value = {"before": None, "after": after, "source": {"lsn": lsn, "txId": lsn, "snapshot": "false",
+                                                        "schema": "public", "table": "transactions"}, "op": "c"}
+    return (json.dumps({"transaction_id": tid}).encode(), json.dumps(value).encode(), "banking.public.transactions",
+            0, lsn, T(2025, 3, 1, 13), 0)
+
+
+def test_stream_recounts_hours_when_late_rows_arrive(spark, tmp_path):
+    from tidemark.streaming import changes
+
+    src = tmp_path / "changes"
+    hour = T(2025, 3, 1, 10)
+    batches = [
+        [_envelope(f"t{i}", 7, 5.0, hour + dt.timedelta(minutes=i), i + 1) for i in range(9)],
+        [_envelope("late", 7, 5.0, hour + dt.timedelta(minutes=30), 20)],
+        [_envelope("t0", 7, 5.0, T(2025, 3, 1, 12), 30)],
+    ]
+    expected_after = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.CHANGE_MESSAGES).coalesce(1).write.parquet(str(src / f"part{n}"))
+        stream = changes.change_file_stream(spark, str(src / "*"), None, 1)
+        base = str(tmp_path / "out")
+        q = changes.start_latest_transactions(stream, base, str(tmp_path / "ck"))
+        q.awaitTermination()
+        from tidemark.sources.layers import read_versioned
+        fraud = {r.transaction_id: (r.transactions_per_hour, r.fraud_flag)
+                 for r in read_versioned(spark, f"{base}/fraud", changes.FRAUD_ROWS).collect()}
+        expected_after.append(fraud)
+    assert set(expected_after[0].values()) == {(9, "NORMAL")}
+    assert set(expected_after[1].values()) == {(10, "HIGH_FREQUENCY")} and len(expected_after[1]) == 10
+    third = expected_after[2]
+    assert third["t0"] == (1, "NORMAL") and all(v == (9, "NORMAL") for k, v in third.items() if k != "t0")

@@ -11,12 +11,12 @@ from tidemark.sources.tables import read_table
 
 
 def _landing(spark, root):
-    configure(spark)
+    configure(spark, root)
     return read_table(spark, root, "landing_records")
 
 
 def _messages(spark, root):
-    configure(spark)
+    configure(spark, root)
     return read_table(spark, root, "change_messages")
 
 

@@ -29,26 +29,26 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     """Latest typed row per customer from the landed change records; replaces silver.stg_customers."""
-    configure(spark)
+    configure(spark, root)
     return replace_table(staging.stg_customers(_landing(spark, root)), spark, "silver", "stg_customers")
 
 
 def stg_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Latest typed row per account from the landed change records; replaces silver.stg_accounts."""
-    configure(spark)
+    configure(spark, root)
     return replace_table(staging.stg_accounts(_landing(spark, root)), spark, "silver", "stg_accounts")
 
 
 def stg_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Every typed transaction change, not deduplicated; replaces silver.stg_transactions."""
-    configure(spark)
+    configure(spark, root)
     return replace_table(staging.stg_transactions(_landing(spark, root)), spark, "silver", "stg_transactions")
 
 
 # History --------------------------------------------------------------------
 
 def _snapshot(spark, root, history_table, stg_fn, key, run_ts, name):
-    configure(spark)
+    configure(spark, root)
     history = read_table(spark, root, history_table)
     source = staging.without_deletes(stg_fn(_landing(spark, root)))
     result = scd2_merge(history, source, key, run_ts)
@@ -71,14 +71,14 @@ def accounts_snapshot(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension over the customer history; replaces gold.dim_customers."""
-    configure(spark)
+    configure(spark, root)
     return replace_table(gold.dim_customers(read_table(spark, root, "customer_history")), spark, "gold",
                          "dim_customers")
 
 
 def dim_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account dimension over the account history; replaces gold.dim_accounts."""
-    configure(spark)
+    configure(spark, root)
     return replace_table(gold.dim_accounts(read_table(spark, root, "account_history")), spark, "gold",
                          "dim_accounts")
 
@@ -90,7 +90,7 @@ def _dims(spark, root):
 
 def fact_transactions_full_rebuild(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """First-run fact: one row per transaction; writes gold.fact_transactions by transaction date."""
-    configure(spark)
+    configure(spark, root)
     stg = staging.stg_transactions(_landing(spark, root))
     fact = gold.fact_full_rebuild(stg, _dims(spark, root)[1], run_ts)
     return replace_table(fact.withColumn("transaction_day", F.to_date("transaction_date")), spark, "gold",
@@ -123,7 +123,7 @@ def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) ->
 
 def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Merge newly landed transaction changes into the fact left by the previous run."""
-    configure(spark)
+    configure(spark, root)
     target = read_table(spark, root, "transaction_facts")
     stg = staging.stg_transactions(_landing(spark, root))
     new_rows = materialize(gold.fact_delta_rows(target, stg, _dims(spark, root)[1], run_ts), spark, "fact-delta")
@@ -132,7 +132,7 @@ def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_
 
 def account_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current accounts with gross activity from the fact; replaces gold.account_summary."""
-    configure(spark)
+    configure(spark, root)
     _, dim_acc = _dims(spark, root)
     out = gold.account_summary(dim_acc, read_table(spark, root, "transaction_facts"))
     return replace_table(out, spark, "gold", "account_summary")
@@ -140,7 +140,7 @@ def account_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current customers with holdings and lifetime activity; replaces gold.customer_summary."""
-    configure(spark)
+    configure(spark, root)
     dim_cust, dim_acc = _dims(spark, root)
     out = gold.customer_summary(dim_cust, dim_acc, read_table(spark, root, "transaction_facts"))
     return replace_table(out, spark, "gold", "customer_summary")
@@ -148,7 +148,7 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Every fact transaction with its hourly count and fraud flag; replaces gold.fraud_monitoring."""
-    configure(spark)
+    configure(spark, root)
     out = gold.fraud_monitoring(read_table(spark, root, "transaction_facts"))
     return replace_table(out, spark, "gold", "fraud_monitoring")
 
@@ -160,7 +160,7 @@ def snapshot_multi_run(spark: SparkSession, root: str) -> DataFrame:
 
     Both histories are published as new versions; the account history is returned.
     """
-    configure(spark)
+    configure(spark, root)
     landing = _landing(spark, root)
     customers = replay.history_replay(staging.customer_changes(landing), "customer_id")
     publish_version(customers, spark, layer_path(spark, "snapshots", "customers_snapshot_replay"))
@@ -174,7 +174,7 @@ def fact_multi_run(spark: SparkSession, root: str) -> DataFrame:
     Each run's fact is published as a new version before the next run reads it.
     Staged rows and the account dimension are materialized once and reused.
     """
-    configure(spark)
+    configure(spark, root)
     stg = materialize(staging.stg_transactions(_landing(spark, root)), spark, "replay-stg")
     dim_acc = materialize(gold.current_accounts(_dims(spark, root)[1]), spark, "replay-dim")
     last = stg.agg(F.max(replay.run_index("ingestion_timestamp")).alias("k")).first()["k"]

@@ -35,7 +35,7 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
     passed (NULL for data steps).  A failed check marks the run as failed but
     rolls nothing back.
     """
-    configure(spark)
+    configure(spark, root)
     load = run_load(spark, root)
     landing = read_table(spark, root, "landing_records")
 

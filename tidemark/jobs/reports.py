@@ -11,7 +11,7 @@ from tidemark.sources.tables import read_table
 
 
 def _fact(spark, root):
-    configure(spark)
+    configure(spark, root)
     return read_table(spark, root, "transaction_facts")
 
 
@@ -62,7 +62,7 @@ def dormant_accounts(spark: SparkSession, root: str, as_of: str = "2025-03-15 07
 
 def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Keys of the customer and account histories that break type 2 laws."""
-    configure(spark)
+    configure(spark, root)
     c = reports.history_integrity(read_table(spark, root, "customer_history"), "customer_id", "customers")
     a = reports.history_integrity(read_table(spark, root, "account_history"), "account_id", "accounts")
     return c.unionByName(a)
@@ -70,21 +70,21 @@ def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time_accounts(spark: SparkSession, root: str, as_of: str = "2025-03-10 12:00:00") -> DataFrame:
     """Account versions valid at ``as_of``."""
-    configure(spark)
+    configure(spark, root)
     return reports.point_in_time(read_table(spark, root, "account_history"), as_of, [
         "account_id", "customer_id", "account_type", "account_status", "currency", "balance", "dbt_valid_from"])
 
 
 def account_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Status changes between consecutive versions of each account."""
-    configure(spark)
+    configure(spark, root)
     return reports.account_status_transitions(read_table(spark, root, "account_history"))
 
 
 def daily_account_balances(spark: SparkSession, root: str, first_day: str = "2025-03-01",
                            last_day: str = "2025-03-14") -> DataFrame:
     """End-of-day balance and status of every account for each day of the range."""
-    configure(spark)
+    configure(spark, root)
     return reports.daily_account_balances(read_table(spark, root, "account_history"), first_day, last_day)
 
 
@@ -92,7 +92,7 @@ def daily_account_balances(spark: SparkSession, root: str, first_day: str = "202
 
 def _model_tables(spark: SparkSession, root: str) -> quality.ModelTables:
     """Silver tables written once to the warehouse and read back, with gold over the given tables."""
-    configure(spark)
+    configure(spark, root)
     landing = read_table(spark, root, "landing_records")
     stg_c = replace_table(staging.stg_customers(landing), spark, "silver", "stg_customers")
     stg_a = replace_table(staging.stg_accounts(landing), spark, "silver", "stg_accounts")
@@ -128,13 +128,13 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_current_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers with more than one current version in the customer dimension."""
-    configure(spark)
+    configure(spark, root)
     return quality.duplicate_current_customers(_dim_cust(spark, root))
 
 
 def no_negative_account_balance(spark: SparkSession, root: str) -> DataFrame:
     """Account versions whose balance is below zero."""
-    configure(spark)
+    configure(spark, root)
     return quality.no_negative_account_balance(_dim_acc(spark, root))
 
 
@@ -145,5 +145,5 @@ def positive_transaction_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account versions whose customer appears in no customer version."""
-    configure(spark)
+    configure(spark, root)
     return quality.orphan_accounts(_dim_acc(spark, root), _dim_cust(spark, root))

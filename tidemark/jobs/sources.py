@@ -21,7 +21,7 @@ SOURCE_TABLES = [
 
 
 def _read(spark, root, name):
-    configure(spark)
+    configure(spark, root)
     return read_table(spark, root, name)
 
 

@@ -6,6 +6,7 @@ All times are zone-less and hold UTC, so the session time zone must be UTC:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -22,13 +23,28 @@ RUNTIME_SETTINGS = {
 }
 
 WAREHOUSE_SETTING = "spark.tidemark.warehouse"
+DATASET_SETTING = "spark.tidemark.dataset"
 
+# Version of the warehouse layout; tables written by another layout are never read.
+LAYOUT_VERSION = "layout-1"
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the engine needs; returns the same session."""
+
+def dataset_key(root: str) -> str:
+    """Short stable name of an input dataset, from its location."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def configure(spark: SparkSession, dataset_root: str | None = None) -> SparkSession:
+    """Apply the runtime settings the engine needs; returns the same session.
+
+    With ``dataset_root``, the tables jobs write go to that dataset's own part
+    of the warehouse, so runs over different inputs never overwrite each other.
+    """
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if dataset_root is not None:
+        spark.conf.set(DATASET_SETTING, dataset_key(dataset_root))
     return spark
 
 
@@ -76,13 +92,11 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root under which layer tables (source, raw, bronze, silver, gold) are written.
 
     ``spark.tidemark.warehouse`` when set, otherwise a folder inside the
-    checkpoint root.
+    checkpoint root; then the layout version and the current dataset.
     """
-    root = spark.conf.get(WAREHOUSE_SETTING, None)
-    if not root:
-        root = checkpoint_root(spark) + "/warehouse"
-        spark.conf.set(WAREHOUSE_SETTING, root)
-    return root.rstrip("/")
+    root = spark.conf.get(WAREHOUSE_SETTING, None) or checkpoint_root(spark) + "/tidemark-warehouse"
+    dataset = spark.conf.get(DATASET_SETTING, None)
+    return f"{root.rstrip('/')}/{LAYOUT_VERSION}" + (f"/{dataset}" if dataset else "")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
