@@ -380,3 +380,19 @@ def test_stream_recounts_hours_when_late_rows_arrive(spark, tmp_path):
     assert set(expected_after[1].values()) == {(10, "HIGH_FREQUENCY")} and len(expected_after[1]) == 10
     third = expected_after[2]
     assert third["t0"] == (1, "NORMAL") and all(v == (9, "NORMAL") for k, v in third.items() if k != "t0")
+
+
+def test_sliced_fact_replay_equals_full_replay(spark, tmp_path):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(150):
+        t = f"x{rnd.randrange(40)}"
+        ing = T(2025, 3, 1) + dt.timedelta(minutes=rnd.randrange(60 * 20))
+        lsn = rnd.randrange(1000)
+        rows.append((t, rnd.choice([1, 2]), f"{rnd.randrange(1, 500)}.00", rnd.choice(["PENDING", "COMPLETED"]),
+                     T(2025, 2, 1), rnd.choice(["c", "u", "u", "d"]), lsn, ing))
+    stg = _stg(spark, rows)
+    dim = gold.dim_accounts(spark.createDataFrame([], schemas.ACCOUNT_HISTORY))
+    sliced = replay.fact_replay(stg, dim, str(tmp_path / "a"))
+    full = replay.fact_replay(stg, dim, str(tmp_path / "b"), sliced=False)
+    assert sorted(map(tuple, sliced.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)

@@ -115,7 +115,8 @@ def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) ->
         days = gold.changed_days(target, new_rows)
         result_days = result.join(F.broadcast(days), result["transaction_day"].eqNullSafe(days["transaction_day"]),
                                   "left_semi")
-        result_days.write.mode("overwrite").partitionBy("transaction_day").parquet(table)
+        (result_days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("transaction_day").parquet(table))
     else:
         result.write.partitionBy("transaction_day").parquet(table)
     return result.select(*gold.FACT_COLUMNS)
@@ -172,16 +173,11 @@ def fact_multi_run(spark: SparkSession, root: str) -> DataFrame:
     """The transaction fact rebuilt from nothing by replaying scheduled incremental runs.
 
     Each run's fact is published as a new version before the next run reads it.
-    Staged rows and the account dimension are materialized once and reused.
+    Staged rows are materialized once, sorted by ingestion time, so each run's
+    slice of them skips unrelated row groups.
     """
     configure(spark, root)
-    stg = materialize(staging.stg_transactions(_landing(spark, root)), spark, "replay-stg")
+    stg = materialize(staging.stg_transactions(_landing(spark, root)).where(F.col("ingestion_timestamp").isNotNull())
+                      .sortWithinPartitions("ingestion_timestamp"), spark, "replay-stg")
     dim_acc = materialize(gold.current_accounts(_dims(spark, root)[1]), spark, "replay-dim")
-    last = stg.agg(F.max(replay.run_index("ingestion_timestamp")).alias("k")).first()["k"]
-    table = scratch_dir(spark, "fact-replay")
-    fact = spark.createDataFrame([], schemas.TRANSACTION_FACTS)
-    for k in range(1, (last or 0) + 1):
-        run_ts = replay.run_time(F.lit(k))
-        visible = stg.where(F.col("ingestion_timestamp") <= run_ts)
-        fact = publish_version(gold.fact_incremental(fact, visible, dim_acc, run_ts), spark, table)
-    return fact
+    return replay.fact_replay(stg, dim_acc, scratch_dir(spark, "fact-replay"))

@@ -108,3 +108,30 @@ def _versions(events: DataFrame, key: str) -> DataFrame:
     folded = folded.withColumnRenamed("run_no", "_run")
     complex_versions = folded.join(complex_events, [key, "_run"])
     return simple_versions.drop("_leaves", "run_ts").unionByName(complex_versions.drop("_leaves", "run_ts"))
+
+
+def fact_replay(stg: DataFrame, dim_acc: DataFrame, table: str, start: str = RUN_START,
+                hours: int = RUN_INTERVAL_HOURS, sliced: bool = True) -> DataFrame:
+    """Replay the incremental fact merge run by run; each run's fact is published before the next.
+
+    With ``sliced``, a run reads only the staged rows ingested after the previous
+    fact's high-water mark and at or before the run.  That gives the same fact:
+    a transaction the fact lacks has all its visible rows inside the run's own
+    window, which starts after that mark, and rows of known transactions at or
+    before the mark are ignored by the merge anyway.
+    """
+    from tidemark import schemas
+    from tidemark.operators.history import high_water_mark
+    from tidemark.plans import gold
+    from tidemark.sources.layers import publish_version
+
+    spark = stg.sparkSession
+    last = stg.agg(F.max(run_index("ingestion_timestamp", start, hours)).alias("k")).first()["k"]
+    fact = spark.createDataFrame([], schemas.TRANSACTION_FACTS)
+    for k in range(1, (last or 0) + 1):
+        run_ts = run_time(F.lit(k), start, hours)
+        visible = stg.where(F.col("ingestion_timestamp") <= run_ts)
+        if sliced:
+            visible = visible.where(F.col("ingestion_timestamp") > high_water_mark(fact, "ingestion_timestamp"))
+        fact = publish_version(gold.fact_incremental(fact, visible, dim_acc, run_ts), spark, table)
+    return fact

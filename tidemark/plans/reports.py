@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import hour_bucket, to_ts, zero_fill
+from tidemark.functions import to_ts, zero_fill
 from tidemark.operators.dedup import latest_per_key
 from tidemark.plans import gold
 

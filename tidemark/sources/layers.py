@@ -52,15 +52,11 @@ def replace_table(df: DataFrame, spark: SparkSession, layer: str, name: str,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Replace layer table ``name`` with ``df`` and return the written table."""
     path = layer_path(spark, layer, name)
-    writer = df.write.mode("overwrite")
+    # A whole-table replace must not keep partitions the new content lacks.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    # A whole-table replace must not keep partitions the new content lacks.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
