@@ -213,7 +213,7 @@ def skip_loaded_files(spark: SparkSession, root: str) -> DataFrame:
 def account_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account: rows, total, average, deposits, withdrawals and latest time from the fact."""
     fact = _read(spark, root, "transaction_facts")
-    return gold._activity(fact.where(F.col("account_id").isNotNull()), "account_id", F.count(F.lit(1))).select(
+    return gold.activity_rollup(fact.where(F.col("account_id").isNotNull()), "account_id", F.count(F.lit(1))).select(
         "account_id", F.col("_n").alias("total_transactions"), F.col("_total").alias("total_amount"),
         F.col("_avg").cast("decimal(16,6)").alias("avg_transaction"), F.col("_dep").alias("deposits"),
         F.col("_wd").alias("withdrawals"), F.col("_last").alias("last_transaction"))
@@ -229,7 +229,7 @@ def customer_holdings(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: transactions, amount, deposits, withdrawals and latest time from the fact."""
     fact = _read(spark, root, "transaction_facts")
-    return gold._activity(fact.where(F.col("customer_id").isNotNull()), "customer_id",
+    return gold.activity_rollup(fact.where(F.col("customer_id").isNotNull()), "customer_id",
                           F.count("transaction_id")).select(
         "customer_id", F.col("_n").alias("total_transactions"), F.col("_total").alias("lifetime_transaction_amount"),
         F.col("_dep").alias("total_deposits"), F.col("_wd").alias("total_withdrawals"),

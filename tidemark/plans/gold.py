@@ -129,7 +129,11 @@ def changed_days(fact: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 # Marts ---------------------------------------------------------------------
 
-def _activity(fact: DataFrame, key: str, count_col) -> DataFrame:
+def activity_rollup(fact: DataFrame, key: str, count_col) -> DataFrame:
+    """Per ``key``: row count (as ``count_col`` counts), amount sum and mean, deposit and withdrawal sums, latest time.
+
+    Deposits and withdrawals match the type text exactly; other rows add 0.
+    """
     amount = F.col("amount")
     return fact.groupBy(key).agg(
         count_col.alias("_n"),
@@ -147,7 +151,7 @@ def account_summary(dim_acc: DataFrame, fact: DataFrame) -> DataFrame:
     Activity is aggregated before the join (partial aggregation on the map side),
     so the join sees one row per account.
     """
-    act = _activity(fact.where(F.col("account_id").isNotNull()), "account_id", F.count(F.lit(1)))
+    act = activity_rollup(fact.where(F.col("account_id").isNotNull()), "account_id", F.count(F.lit(1)))
     acc = dim_acc.where("is_current")
     j = acc.join(act, "account_id", "left")
     return j.select(
@@ -166,7 +170,7 @@ def customer_summary(dim_cust: DataFrame, dim_acc: DataFrame, fact: DataFrame) -
     """One row per current customer version with holdings and lifetime activity."""
     holdings = dim_acc.where("is_current").groupBy("customer_id").agg(
         F.count("account_id").alias("_accounts"), F.sum("balance").alias("_balance"))
-    act = _activity(fact.where(F.col("customer_id").isNotNull()), "customer_id", F.count("transaction_id"))
+    act = activity_rollup(fact.where(F.col("customer_id").isNotNull()), "customer_id", F.count("transaction_id"))
     cust = dim_cust.where("is_current")
     j = cust.join(holdings, "customer_id", "left").join(act, "customer_id", "left")
     return j.select(
