@@ -396,3 +396,47 @@ def test_sliced_fact_replay_equals_full_replay(spark, tmp_path):
     sliced = replay.fact_replay(stg, dim, str(tmp_path / "a"))
     full = replay.fact_replay(stg, dim, str(tmp_path / "b"), sliced=False)
     assert sorted(map(tuple, sliced.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_file_isolation_and_retry(spark):
+    from tidemark.plans import loading
+
+    listing = spark.createDataFrame([
+        ("raw/accounts/a.parquet", "accounts", 10, T(2025, 3, 1), 2),     # good
+        ("raw/accounts/b.parquet", "accounts", 10, T(2025, 3, 1), 3),     # truncated: one row missing
+        ("raw/accounts/c.parquet", "accounts", 10, T(2025, 3, 1), None),  # unreadable
+        ("raw/accounts/d.parquet", "accounts", 10, T(2025, 3, 1), 1),     # impossible hour in a time
+        ("raw/accounts/e.parquet", "accounts", 10, T(2025, 3, 1), 1),     # loaded by an earlier run
+    ], schemas.LANDING_FILES)
+    ok_ts = "2025-03-01T00:00:01.000000+00:00"
+    records = spark.createDataFrame([
+        ("raw/accounts/a.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 1, None, ok_ts, '{"op":"c"}'),
+        ("raw/accounts/a.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 2, None, ok_ts, "{bad"),
+        ("raw/accounts/b.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 3, None, ok_ts, None),
+        ("raw/accounts/b.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 4, None, ok_ts, None),
+        ("raw/accounts/d.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 5, None,
+         "2025-03-01T25:00:00.000000+00:00", None),
+        ("raw/accounts/e.parquet", 2025, 3, 1, 0, ok_ts, "banking.public.accounts", 0, 6, None, ok_ts, None),
+    ], schemas.LANDING_RECORDS)
+    audit = spark.createDataFrame([
+        ("accounts", "e.parquet", "raw/accounts/e.parquet", 1, "SUCCESS", None, T(2025, 3, 1), T(2025, 3, 1), 0.0),
+        ("accounts", "b.parquet", "raw/accounts/b.parquet", 0, "FAILED", "x", T(2025, 3, 1), T(2025, 3, 1), 0.0),
+    ], schemas.INGESTION_AUDIT)
+    out = {r.source_path: r.reason for r in loading.attempted_outcomes(listing, records, audit).collect()}
+    assert out == {"raw/accounts/a.parquet": None, "raw/accounts/b.parquet": "row_count_mismatch",
+                   "raw/accounts/c.parquet": "unreadable", "raw/accounts/d.parquet": "bad_timestamp"}
+    rows = loading.raw_log_rows(records, loading.attempted_outcomes(listing, records, audit)).collect()
+    assert sorted(r.kafka_offset for r in rows) == [1, 2] and {r.payload for r in rows} == {'{"op":"c"}', None}
+    run = loading.audit_rows(loading.attempted_outcomes(listing, records, audit), "2025-04-01 00:00:00",
+                             "2025-04-01 00:00:05")
+    statuses = {r.source_path: (r.status, r.rows_loaded) for r in run.collect()}
+    assert statuses["raw/accounts/a.parquet"] == ("SUCCESS", 2) and statuses["raw/accounts/c.parquet"] == ("FAILED", 0)
+    # The next run retries only the failed files.
+    retry = loading.attempted_outcomes(listing, records, audit.unionByName(run))
+    assert {r.source_path for r in retry.collect()} == {"raw/accounts/b.parquet", "raw/accounts/c.parquet",
+                                                        "raw/accounts/d.parquet"}
+    # No listed files: nothing to attempt and no error.
+    empty = spark.createDataFrame([], schemas.LANDING_FILES)
+    assert loading.attempted_outcomes(empty, records, audit).count() == 0
+    pending = {r.source_path: (r.failed_attempts, r.load_order) for r in loading.pending_files(listing, audit).collect()}
+    assert pending["raw/accounts/b.parquet"] == (1, 2) and pending["raw/accounts/a.parquet"] == (0, 1)
