@@ -69,23 +69,25 @@ def ledger_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 def account_statement(transactions: DataFrame) -> DataFrame:
     """Completed legs per account in time order with a running total.
 
-    The running total is a two-level prefix sum: day totals are accumulated per
-    account first (one row per account-day), then each day's legs are summed in
-    order on top of the preceding days.  An account with a huge share of
-    transactions is thus split across its days instead of one task.
+    The running total is a two-level prefix sum: hour totals are accumulated per
+    account first (one row per account and clock hour), then each hour's legs
+    are summed in order on top of the preceding hours.  An account that is party
+    to a large share of all transactions is thus spread over its hours instead
+    of one task; legs without a date form the first bucket.
     """
-    legs = posting_legs(transactions).withColumn("_day", F.to_date("transaction_date"))
-    day_key = F.coalesce(F.col("_day"), F.lit("0001-01-01").cast("date"))
-    legs = legs.withColumn("_day_key", day_key)
-    days = legs.groupBy("account_id", "_day_key").agg(F.sum("leg_amount").alias("_day_total"))
-    before = F.sum("_day_total").over(
-        Window.partitionBy("account_id").orderBy("_day_key").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select("account_id", "_day_key", zero_fill(before).alias("_carry"))
-    w = Window.partitionBy("account_id", "_day_key").orderBy(
+    legs = posting_legs(transactions)
+    bucket = F.coalesce(F.date_trunc("hour", F.col("transaction_date")).cast("timestamp_ntz"),
+                        F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
+    legs = legs.withColumn("_bucket", bucket)
+    buckets = legs.groupBy("account_id", "_bucket").agg(F.sum("leg_amount").alias("_bucket_total"))
+    before = F.sum("_bucket_total").over(
+        Window.partitionBy("account_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select("account_id", "_bucket", zero_fill(before).alias("_carry"))
+    w = Window.partitionBy("account_id", "_bucket").orderBy(
         F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first(),
         F.col("leg_amount").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = legs.withColumn("_within", F.sum("leg_amount").over(w))
-    j = within.join(days, ["account_id", "_day_key"])
+    j = within.join(buckets, ["account_id", "_bucket"])
     return j.select("account_id", "transaction_id", "transaction_date", "transaction_type",
                     F.col("leg_amount").cast("decimal(16,2)").alias("leg_amount"),
                     (F.col("_carry") + F.col("_within")).cast("decimal(38,2)").alias("running_total"))
