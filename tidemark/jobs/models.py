@@ -94,7 +94,8 @@ def fact_transactions_full_rebuild(spark: SparkSession, root: str, run_ts: str =
     stg = staging.stg_transactions(_landing(spark, root))
     fact = gold.fact_full_rebuild(stg, _dims(spark, root)[1], run_ts)
     return replace_table(fact.withColumn("transaction_day", F.to_date("transaction_date")), spark, "gold",
-                         "fact_transactions", partition_by=["transaction_day"]).select(*gold.FACT_COLUMNS)
+                         "fact_transactions", partition_by=["transaction_day"],
+                         cluster_by=["transaction_day", "transaction_id"]).select(*gold.FACT_COLUMNS)
 
 
 def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -115,10 +116,11 @@ def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) ->
         days = gold.changed_days(target, new_rows)
         result_days = result.join(F.broadcast(days), result["transaction_day"].eqNullSafe(days["transaction_day"]),
                                   "left_semi")
-        (result_days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (result_days.repartitionByRange("transaction_day", "transaction_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_day").parquet(table))
     else:
-        result.write.partitionBy("transaction_day").parquet(table)
+        result.repartitionByRange("transaction_day", "transaction_id").write.partitionBy("transaction_day").parquet(table)
     return result.select(*gold.FACT_COLUMNS)
 
 

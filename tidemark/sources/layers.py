@@ -49,9 +49,16 @@ def move_path(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def replace_table(df: DataFrame, spark: SparkSession, layer: str, name: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Replace layer table ``name`` with ``df`` and return the written table."""
+                  partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
+    """Replace layer table ``name`` with ``df`` and return the written table.
+
+    ``cluster_by`` range-partitions the rows before the write, so each table
+    partition is written by few tasks (few, large files) while a busy partition
+    value is still spread over several tasks by the next clustering column.
+    """
     path = layer_path(spark, layer, name)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     # A whole-table replace must not keep partitions the new content lacks.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
