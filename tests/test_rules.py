@@ -440,3 +440,15 @@ def test_file_isolation_and_retry(spark):
     assert loading.attempted_outcomes(empty, records, audit).count() == 0
     pending = {r.source_path: (r.failed_attempts, r.load_order) for r in loading.pending_files(listing, audit).collect()}
     assert pending["raw/accounts/b.parquet"] == (1, 2) and pending["raw/accounts/a.parquet"] == (0, 1)
+
+
+def test_refresh_is_safe_to_replay(spark, data_dir):
+    """Running the end-to-end refresh twice over the same input reports the same steps and checks."""
+    from tidemark.jobs import refresh
+
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, refresh.incremental_refresh(spark, root).collect()), key=repr)
+    second = sorted(map(tuple, refresh.incremental_refresh(spark, root).collect()), key=repr)
+    assert first == second
+    steps = {(r[0], r[1]) for r in first}
+    assert ("gold", "fact_transactions") in steps and sum(1 for r in first if r[0] == "check") == 56
