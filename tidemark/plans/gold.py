@@ -106,6 +106,12 @@ def fact_delta_rows(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts)
     return fact_rows(delta, dim_acc, run_ts)
 
 
+def merge_delta(fact: DataFrame, delta: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
+    """Merge already-selected delta changes into the fact: latest change per transaction replaces its row."""
+    latest = latest_per_key(delta, ["transaction_id"], desc_nulls_first(*TRANSACTION_ORDER))
+    return merge_upsert(fact.select(*FACT_COLUMNS), fact_rows(latest, dim_acc, run_ts), "transaction_id")
+
+
 def fact_incremental(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
     """Merge newly staged transaction changes into an existing fact.
 

@@ -115,10 +115,11 @@ def fact_replay(stg: DataFrame, dim_acc: DataFrame, table: str, start: str = RUN
     """Replay the incremental fact merge run by run; each run's fact is published before the next.
 
     With ``sliced``, a run reads only the staged rows ingested after the previous
-    fact's high-water mark and at or before the run.  That gives the same fact:
-    a transaction the fact lacks has all its visible rows inside the run's own
-    window, which starts after that mark, and rows of known transactions at or
-    before the mark are ignored by the merge anyway.
+    fact's high-water mark and at or before the run, and merges them directly.
+    That gives the same fact: a transaction the fact lacks has all its visible
+    rows inside the run's own window, which starts after that mark, so the
+    window is exactly the run's delta (newer rows plus rows of unseen
+    transactions), and no anti-join against the fact's keys is needed.
     """
     from tidemark import schemas
     from tidemark.operators.history import high_water_mark
@@ -132,6 +133,9 @@ def fact_replay(stg: DataFrame, dim_acc: DataFrame, table: str, start: str = RUN
         run_ts = run_time(F.lit(k), start, hours)
         visible = stg.where(F.col("ingestion_timestamp") <= run_ts)
         if sliced:
-            visible = visible.where(F.col("ingestion_timestamp") > high_water_mark(fact, "ingestion_timestamp"))
-        fact = publish_version(gold.fact_incremental(fact, visible, dim_acc, run_ts), spark, table)
+            window = visible.where(F.col("ingestion_timestamp") > high_water_mark(fact, "ingestion_timestamp"))
+            merged = gold.merge_delta(fact, staging.without_deletes(window), dim_acc, run_ts)
+        else:
+            merged = gold.fact_incremental(fact, visible, dim_acc, run_ts)
+        fact = publish_version(merged, spark, table)
     return fact
