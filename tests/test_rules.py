@@ -452,3 +452,5 @@ def test_refresh_is_safe_to_replay(spark, data_dir):
     assert first == second
     steps = {(r[0], r[1]) for r in first}
     assert ("gold", "fact_transactions") in steps and sum(1 for r in first if r[0] == "check") == 56
+    status = [r for r in first if r[0] == "run"][0]
+    assert status[2] == sum(1 for r in first if r[0] == "check" and not r[3]) and status[3] == (status[2] == 0)

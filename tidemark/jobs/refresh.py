@@ -28,12 +28,15 @@ def _count(df: DataFrame, step: str, table: str) -> DataFrame:
         F.lit(step).alias("step"), F.lit(table).alias("table_name"), "rows")
 
 
-def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS,
+                        fail_on_check: bool = False) -> DataFrame:
     """Run one refresh over the tables under ``root``; returns rows per step and table, then check results.
 
     Columns: step, table_name, rows (rows written, or failures for a check) and
-    passed (NULL for data steps).  A failed check marks the run as failed but
-    rolls nothing back.
+    passed (NULL for data steps); a last row ``run/status`` holds the number of
+    failed checks and whether all passed.  A failed check marks the run as
+    failed but rolls nothing back; with ``fail_on_check`` it also raises
+    ``QualityCheckFailed`` after every table is written.
     """
     configure(spark, root)
     load = run_load(spark, root)
@@ -64,7 +67,10 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
         "dim_customers": dim_c, "dim_accounts": dim_a, "fact_transactions": fact,
         "customer_summary": cust_sum, "account_summary": acc_sum, "fraud_monitoring": fraud,
     })
-    report = quality.quality_report(tables).select(
+    checks = materialize(quality.quality_report(tables), spark, "refresh-checks")
+    if fail_on_check:
+        quality.raise_on_failure(checks)
+    report = checks.select(
         F.lit("check").alias("step"), F.col("check_name").alias("table_name"), F.col("failures").alias("rows"),
         "passed")
     steps = [
@@ -77,4 +83,6 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
         _count(cust_sum, "marts", "customer_summary"), _count(fraud, "marts", "fraud_monitoring"),
     ]
     data = reduce(lambda a, b: a.unionByName(b), steps).withColumn("passed", F.lit(None).cast("boolean"))
-    return data.unionByName(report)
+    status = checks.agg(F.count(F.when(~F.col("passed"), 1)).alias("rows")).select(
+        F.lit("run").alias("step"), F.lit("status").alias("table_name"), "rows", (F.col("rows") == 0).alias("passed"))
+    return data.unionByName(report).unionByName(status)

@@ -162,3 +162,19 @@ def model_tables(stg_c: DataFrame, stg_a: DataFrame, stg_t: DataFrame, dim_c: Da
         "account_summary": gold.account_summary(dim_a, fact),
         "fraud_monitoring": gold.fraud_monitoring(fact),
     })
+
+
+class QualityCheckFailed(RuntimeError):
+    """Raised when a run's quality report has failing checks."""
+
+
+def raise_on_failure(report: DataFrame) -> DataFrame:
+    """Return ``report`` if every check passed; otherwise raise with the failing checks' names.
+
+    The report is one row per check (56 rows), so collecting the failing names
+    is bounded by the size of the suite.
+    """
+    failed = [r["check_name"] for r in report.where(~F.col("passed")).select("check_name").collect()]
+    if failed:
+        raise QualityCheckFailed(f"{len(failed)} checks failed: " + ", ".join(sorted(failed)))
+    return report
