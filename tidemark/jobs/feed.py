@@ -96,3 +96,9 @@ def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def heavy_hitter_keys(spark: SparkSession, root: str) -> DataFrame:
     """Record keys carrying at least 1% of all change records."""
     return feed.heavy_hitter_keys(_messages(spark, root))
+
+
+def fact_stale_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Fact transactions whose status lags the latest landed status."""
+    stg = staging.stg_transactions(_landing(spark, root))
+    return feed.fact_stale_statuses(read_table(spark, root, "transaction_facts"), stg)

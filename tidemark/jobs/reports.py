@@ -88,6 +88,14 @@ def daily_account_balances(spark: SparkSession, root: str, first_day: str = "202
     return reports.daily_account_balances(read_table(spark, root, "account_history"), first_day, last_day)
 
 
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Uncovered time between consecutive versions in the customer and account histories."""
+    configure(spark, root)
+    c = reports.history_gaps(read_table(spark, root, "customer_history"), "customer_id", "customers")
+    a = reports.history_gaps(read_table(spark, root, "account_history"), "account_id", "accounts")
+    return c.unionByName(a)
+
+
 # Data quality ---------------------------------------------------------------
 
 def _model_tables(spark: SparkSession, root: str) -> quality.ModelTables:

@@ -335,3 +335,19 @@ def heavy_hitter_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     counts = keyed.where(F.col("key_text").isNotNull()).groupBy("key_text").agg(
         F.count(F.lit(1)).alias("est_messages"), F.max("topic").alias("topic"))
     return counts.where(F.col("est_messages") >= total * share).select("key_text", "topic", "est_messages")
+
+
+def fact_stale_statuses(fact: DataFrame, stg_tx: DataFrame) -> DataFrame:
+    """Fact transactions whose status differs from the latest landed status of that transaction.
+
+    Incremental loads ignore an update that lands at or before the fact's
+    high-water mark, so such rows keep an older status; this lists them.  The
+    latest change per transaction is picked with a partial group limit before
+    the shuffle, then joined to the fact by transaction id.
+    """
+    latest = staging.latest_transactions(staging.without_deletes(stg_tx)).select(
+        "transaction_id", F.col("transaction_status").alias("landed_status"),
+        F.col("ingestion_timestamp").alias("landed_at"))
+    j = fact.select("transaction_id", "account_id", F.col("transaction_status").alias("fact_status"),
+                    F.col("ingestion_timestamp").alias("fact_ingested_at")).join(latest, "transaction_id")
+    return j.where(~F.col("fact_status").eqNullSafe(F.col("landed_status")))

@@ -171,3 +171,20 @@ def daily_account_balances(history: DataFrame, first_day: str, last_day: str) ->
         F.col("dbt_valid_from").desc_nulls_last(), F.col("updated_at").desc_nulls_last()])
     return best.select("day", "account_id", F.col("balance").cast("decimal(18,2)").alias("balance"),
                        "account_status")
+
+
+def history_gaps(history: DataFrame, key: str, table_name: str) -> DataFrame:
+    """Consecutive versions of a key with uncovered time between them: one ends before the next starts.
+
+    Versions are ordered by start (NULL starts and exact repeats left out); a
+    gap is reported when a closed version's end is earlier than the next start.
+    """
+    h = history.where(F.col("dbt_valid_from").isNotNull()).select(
+        F.col(key).alias("entity_id"), "dbt_valid_from", "dbt_valid_to").dropDuplicates()
+    w = Window.partitionBy("entity_id").orderBy("dbt_valid_from", F.col("dbt_valid_to").asc_nulls_last())
+    nxt = F.lead("dbt_valid_from").over(w)
+    t = h.select("entity_id", F.col("dbt_valid_to").alias("gap_start"), nxt.alias("gap_end"))
+    return t.where(F.col("gap_start").isNotNull() & (F.col("gap_start") < F.col("gap_end"))).select(
+        F.lit(table_name).alias("table_name"), "entity_id", "gap_start", "gap_end",
+        ((F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp")))
+         / 1e6).alias("gap_seconds"))
