@@ -210,7 +210,8 @@ def test_history_replay_matches_run_by_run_merge(spark, ops):
     changes = spark.createDataFrame(rows, "k bigint, v string, updated_at timestamp_ntz, cdc_operation string, "
                                           "source_lsn bigint, ingestion_timestamp timestamp_ntz") \
         .withColumn("kafka_partition", F.lit(0)).withColumn("kafka_offset", F.col("source_lsn"))
-    got = sorted(tuple(r) for r in replay.history_replay(changes, "k").collect())
+    replayed = replay.history_replay(changes, "k").cache()
+    got = sorted(tuple(r) for r in replayed.drop("opened_run", "closed_run").collect())
     history = spark.createDataFrame([], "k bigint, v string, updated_at timestamp_ntz, cdc_operation string, "
                                         "source_lsn bigint, ingestion_timestamp timestamp_ntz, kafka_partition int, "
                                         "kafka_offset bigint, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz")
@@ -221,6 +222,9 @@ def test_history_replay_matches_run_by_run_merge(spark, ops):
         visible = changes.where(F.col("ingestion_timestamp") <= F.lit(run))
         current = staging.without_deletes(latest_per_key(visible, ["k"], desc_nulls_first(*staging.LATEST_ORDER)))
         history = spark.createDataFrame(scd2_merge(history, current, "k", run).collect(), history.schema)
+        if k % 3 == 0:
+            state = sorted(tuple(r) for r in replay.state_after_run(replayed, k).collect())
+            assert state == sorted(tuple(r) for r in history.collect()), k
         if run >= last:
             break
         k += 1

@@ -161,14 +161,17 @@ def fraud_monitoring(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_multi_run(spark: SparkSession, root: str) -> DataFrame:
     """Customer and account history rebuilt from nothing by replaying the landed backlog run by run.
 
-    Both histories are published as new versions; the account history is returned.
+    Both histories are published as new versions, with the runs that opened and
+    closed each version, so every run's state can be read back
+    (``replay.state_after_run``); the account history is returned.
     """
     configure(spark, root)
     landing = _landing(spark, root)
     customers = replay.history_replay(staging.customer_changes(landing), "customer_id")
     publish_version(customers, spark, layer_path(spark, "snapshots", "customers_snapshot_replay"))
     accounts = replay.history_replay(staging.account_changes(landing), "account_id")
-    return publish_version(accounts, spark, layer_path(spark, "snapshots", "accounts_snapshot_replay"))
+    published = publish_version(accounts, spark, layer_path(spark, "snapshots", "accounts_snapshot_replay"))
+    return published.drop("opened_run", "closed_run")
 
 
 def fact_multi_run(spark: SparkSession, root: str) -> DataFrame:

@@ -48,16 +48,16 @@ def _fold(key: str):
                 returning = closed_end is not None and (upd is None or upd <= closed_end)
                 open_k, open_from = row.run_no, (row.run_ts if returning else upd)
             elif open_k is not None and present and upd is not None and open_from is not None and upd > open_from:
-                out.append((getattr(row, key), open_k, open_from, upd))
+                out.append((getattr(row, key), open_k, open_from, upd, row.run_no))
                 closed_end = upd if closed_end is None else max(closed_end, upd)
                 open_k, open_from = row.run_no, upd
             elif open_k is not None and not present:
-                out.append((getattr(row, key), open_k, open_from, row.run_ts))
+                out.append((getattr(row, key), open_k, open_from, row.run_ts, row.run_no))
                 closed_end = row.run_ts if closed_end is None else max(closed_end, row.run_ts)
                 open_k = open_from = None
         if open_k is not None:
-            out.append((pdf[key].iloc[0], open_k, open_from, None))
-        return pd.DataFrame(out, columns=[key, "run_no", "dbt_valid_from", "dbt_valid_to"])
+            out.append((pdf[key].iloc[0], open_k, open_from, None, None))
+        return pd.DataFrame(out, columns=[key, "run_no", "dbt_valid_from", "dbt_valid_to", "closed_run"])
 
     return fold
 
@@ -67,7 +67,10 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
     """Type 2 history after replaying every scheduled run over typed changes of one entity.
 
     ``changes`` are typed silver rows of every change; keyless rows are dropped
-    and rows with no ingestion time are never seen by a run.
+    and rows with no ingestion time are never seen by a run.  Besides the
+    history columns, ``opened_run`` and ``closed_run`` give the runs that opened
+    and closed each version, so the state after any run can be read back with
+    :func:`state_after_run`.
     """
     rows = changes.where(F.col(key).isNotNull() & F.col("ingestion_timestamp").isNotNull()).withColumn("_run", run_index("ingestion_timestamp",
                                                                                              start, hours))
@@ -79,7 +82,15 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
                              .alias("_best"))
     events = current.select("_run", "_best.r.*")
     events = events.withColumn("run_ts", run_time(F.col("_run"), start, hours))
-    return _versions(events, key).select(*cols, "dbt_valid_from", "dbt_valid_to")
+    return _versions(events, key).select(*cols, "dbt_valid_from", "dbt_valid_to",
+                                         F.col("_run").alias("opened_run"), "closed_run")
+
+
+def state_after_run(history: DataFrame, run: int) -> DataFrame:
+    """The history as it stood after run ``run``: versions opened by then, ends set only if closed by then."""
+    opened = history.where(F.col("opened_run") <= run)
+    end = F.when(F.col("closed_run") <= run, F.col("dbt_valid_to"))
+    return opened.withColumn("dbt_valid_to", end).drop("opened_run", "closed_run")
 
 
 def _versions(events: DataFrame, key: str) -> DataFrame:
@@ -98,13 +109,15 @@ def _versions(events: DataFrame, key: str) -> DataFrame:
     first = F.lag("_run").over(w).isNull()
     simple = tagged.where(~F.col("_leaves")).withColumn("_opens", first | (prev.isNotNull() & (F.col("updated_at") > prev)))
     opened = simple.where("_opens").withColumn("dbt_valid_from", F.col("updated_at"))
-    simple_versions = opened.withColumn("dbt_valid_to", F.lead("dbt_valid_from").over(w)).drop("_opens")
+    simple_versions = (opened.withColumn("dbt_valid_to", F.lead("dbt_valid_from").over(w))
+                       .withColumn("closed_run", F.lead("_run").over(w)).drop("_opens"))
 
     complex_events = tagged.where(F.col("_leaves"))
     slim = complex_events.select(key, F.col("_run").alias("run_no"), F.col("cdc_operation").alias("op"),
                                  "updated_at", "run_ts")
     folded = slim.groupBy(key).applyInPandas(
-        _fold(key), f"{key} bigint, run_no int, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz")
+        _fold(key), f"{key} bigint, run_no int, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz, "
+                    "closed_run int")
     folded = folded.withColumnRenamed("run_no", "_run")
     complex_versions = folded.join(complex_events, [key, "_run"])
     return simple_versions.drop("_leaves", "run_ts").unionByName(complex_versions.drop("_leaves", "run_ts"))
