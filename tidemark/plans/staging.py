@@ -29,6 +29,18 @@ def _as_time(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("timestamp_ntz")
 
 
+def evaluated_once(expr: Column) -> Column:
+    """``expr`` produced by a one-element generator, so filters on it stay above it.
+
+    Catalyst pushes a filter through a projection by inlining the projected
+    expression into the filter, which would evaluate an expensive expression
+    such as a JSON parse twice: once to filter and once to project.  A filter on
+    a generator's output cannot move below the generator, so the expression is
+    evaluated once per row.
+    """
+    return F.explode(F.array(expr))
+
+
 def parsed_changes(changes: DataFrame, table: str | None = None) -> DataFrame:
     """Landed or raw-log rows with the payload parsed once into column ``_v``.
 
@@ -40,7 +52,7 @@ def parsed_changes(changes: DataFrame, table: str | None = None) -> DataFrame:
         changes = changes.where(F.col("kafka_topic").endswith("." + table))
     payload = F.col("payload")
     if not isinstance(changes.schema["payload"].dataType, VariantType):
-        payload = parse_payload(payload)
+        payload = evaluated_once(parse_payload(payload))
     source_file = F.col("source_file") if "source_file" in changes.columns else F.lit(None).cast("string")
     return changes.select(
         payload.alias("_v"),
