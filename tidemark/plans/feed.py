@@ -53,7 +53,7 @@ def _entity_key(v: Column, topic: Column) -> Column:
 
 def keyless_change_quarantine(landing: DataFrame) -> DataFrame:
     """Landed records that yield no business key, with the first reason that applies."""
-    p = landing.select("*", parse_payload("payload").alias("_v"))
+    p = landing.select("*", staging.evaluated_once(parse_payload("payload")).alias("_v"))
     topic = F.col("kafka_topic")
     known = topic.endswith(".customers") | topic.endswith(".accounts") | topic.endswith(".transactions")
     op = payload_path("_v", "op")
@@ -250,7 +250,7 @@ def stale_pending_transactions(stg_tx: DataFrame, as_of, max_age_hours: float =
 def late_arriving_transactions(messages: DataFrame, max_delay_seconds: float = 3600) -> DataFrame:
     """Transaction records whose broker time trails the transaction date by more than ``max_delay``."""
     m = messages.where(F.col("topic") == "banking.public.transactions").select(
-        "timestamp", "partition", "offset", parse_payload(decode_utf8("value")).alias("_v"))
+        "timestamp", "partition", "offset", staging.evaluated_once(parse_payload(decode_utf8("value"))).alias("_v"))
     t = m.select(
         payload_path("_v", "after.transaction_id").alias("transaction_id"),
         try_integer(payload_path("_v", "after.account_id")).alias("account_id"),

@@ -69,16 +69,15 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of this application.
 
-    On a cluster the setting must be present.  In local mode, and only when it is
-    unset, a fresh folder is made for this session and registered as the
-    checkpoint directory.
+    Spark derives it from ``spark.checkpoint.dir`` when the application starts
+    (or from ``SparkContext.setCheckpointDir``).  On a cluster one must be set.
+    In local mode, and only when none is set, a fresh folder is made for this
+    session and registered as the checkpoint directory.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    root = jdir.get() if jdir.isDefined() else spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
