@@ -458,3 +458,19 @@ def test_refresh_is_safe_to_replay(spark, data_dir):
     assert ("gold", "fact_transactions") in steps and sum(1 for r in first if r[0] == "check") == 56
     status = [r for r in first if r[0] == "run"][0]
     assert status[2] == sum(1 for r in first if r[0] == "check" and not r[3]) and status[3] == (status[2] == 0)
+
+
+def test_staging_from_the_raw_log_equals_staging_from_landing_rows(spark, data_dir):
+    """The raw log stores payloads as variants; staging from it needs no parsing and gives the same rows."""
+    from tidemark.jobs.loading import run_load, state_root
+    from tidemark.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    loaded = run_load(spark, root)["rows"]
+    bronze = spark.read.parquet(f"{state_root(spark, root)}/bronze_accounts")
+    files = loaded.where(F.col("table_name") == "accounts").select("source_file").distinct()
+    landing = read_table(spark, root, "landing_records").join(files, "source_file", "left_semi")
+    cols = [c for c in schemas.STG_ACCOUNTS.fieldNames() if c != "source_file"]
+    from_log = staging.stg_accounts(bronze).select(*cols)
+    from_rows = staging.stg_accounts(landing).select(*cols)
+    assert sorted(map(tuple, from_log.collect()), key=repr) == sorted(map(tuple, from_rows.collect()), key=repr)
