@@ -193,8 +193,12 @@ def test_statement_running_total_matches_sequential_sum(spark):
     balances = {r.account_id: r for r in ledger.ledger_balances(
         spark.createDataFrame([(a, 1, "Checking", Decimal(0), "USD", "Active", None, None) for a in (1, 2, 3)],
                               schemas.BANK_ACCOUNTS), tx).collect()}
-    assert sum(b.credits - b.debits for b in balances.values()) == sum(
-        x[3] for x in legs if x[1] is not None or True) - 0
+    deposits = sum(amt for _, _, kind, amt, _, status, _ in rows if status == "COMPLETED" and kind == "DEPOSIT")
+    withdrawals = sum(amt for _, _, kind, amt, _, status, _ in rows if status == "COMPLETED" and kind == "WITHDRAWAL")
+    # Every account is present, so a transfer with a recipient moves money without creating or losing any.
+    sent_to_nobody = sum(amt for _, _, kind, amt, rel, status, _ in rows
+                         if status == "COMPLETED" and kind == "TRANSFER" and rel is None)
+    assert sum(b.credits - b.debits for b in balances.values()) == deposits - withdrawals - sent_to_nobody
 
 
 @pytest.mark.parametrize("ops", [("c", "u", "u"), ("c", "u", "u", "d")])
@@ -474,3 +478,32 @@ def test_staging_from_the_raw_log_equals_staging_from_landing_rows(spark, data_d
     from_log = staging.stg_accounts(bronze).select(*cols)
     from_rows = staging.stg_accounts(landing).select(*cols)
     assert sorted(map(tuple, from_log.collect()), key=repr) == sorted(map(tuple, from_rows.collect()), key=repr)
+
+
+
+def test_latest_rows_ignore_input_order_and_repeats(spark, data_dir):
+    from tidemark.sources.tables import read_table
+
+    landing = read_table(spark, f"{data_dir}/sf0.001", "landing_records")
+    cols = ["account_id", "customer_id", "account_type", "account_status", "currency", "balance", "created_at",
+            "updated_at", "source_lsn", "kafka_partition", "kafka_offset"]
+    once = staging.stg_accounts(landing).select(*cols)
+    shuffled = staging.stg_accounts(landing.unionByName(landing).repartition(7, "kafka_offset")).select(*cols)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
+
+
+def test_replayed_history_keeps_type2_laws(spark, data_dir):
+    from tidemark.jobs import models
+
+    history = models.snapshot_multi_run(spark, f"{data_dir}/sf0.01")
+    assert reports.history_integrity(history, "account_id", "accounts").count() == 0
+
+
+def test_streamed_and_batch_landing_hold_the_same_records(spark, data_dir):
+    from tidemark.jobs import steps, streams
+
+    root = f"{data_dir}/sf0.001"
+    keys = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_key", "kafka_timestamp", "payload"]
+    streamed = streams.change_stream_landing(spark, root).select(*keys)
+    batch = steps.landing_sink(spark, root).select(*keys)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
