@@ -1,10 +1,13 @@
 """One end-to-end refresh: raw load, silver, history, gold, marts and checks, in that order.
 
-Every step is a function of its inputs and publishes its tables only when its
-write commits (new history versions, changed fact dates, replaced silver and
-gold tables), and the raw load skips files already audited.  A refresh that
-fails part-way can therefore simply be run again: finished steps rewrite the
-same content and the failed step completes.
+A refresh starts from the history and fact its previous run published (the
+given tables on the first run), so consecutive refreshes over new landing
+files advance the same state.  Every step publishes its tables only when its
+write commits (new history and fact versions, replaced silver and gold
+tables), and the raw load skips files already audited.  A refresh that fails
+part-way can simply be run again; running a finished refresh again changes
+nothing, because the type 2 merge and the fact merge are idempotent for the
+same input.
 """
 
 from __future__ import annotations
@@ -15,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.loading import run_load
-from tidemark.jobs.models import DEFAULT_RUN_TS, persist_fact
-from tidemark.operators.history import scd2_merge
+from tidemark import schemas
+from tidemark.jobs.models import DEFAULT_RUN_TS
+from tidemark.operators.history import merge_upsert, scd2_merge
 from tidemark.plans import gold, quality, staging
 from tidemark.session import configure
-from tidemark.sources.layers import layer_path, materialize, publish_version, replace_table
+from tidemark.sources.layers import layer_path, materialize, publish_version, read_versioned, replace_table
 from tidemark.sources.tables import read_table
 
 
+def _previous(spark: SparkSession, root: str, state: str, name: str) -> DataFrame:
+    """The state a refresh starts from: its own last published table, or the given one on the first run."""
+    published = read_versioned(spark, f"{state}/{name}", schemas.TABLES[name])
+    return published if published is not None else read_table(spark, root, name)
+
+
 def _count(df: DataFrame, step: str, table: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(step).alias("step"), F.lit(table).alias("table_name"), "rows")
@@ -39,6 +49,7 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
     ``QualityCheckFailed`` after every table is written.
     """
     configure(spark, root)
+    state = layer_path(spark, "refresh", "state")
     load = run_load(spark, root)
     landing = read_table(spark, root, "landing_records")
 
@@ -46,18 +57,19 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
     stg_a = replace_table(staging.stg_accounts(landing), spark, "silver", "stg_accounts")
     stg_t = replace_table(staging.stg_transactions(landing), spark, "silver", "stg_transactions")
 
-    hist_c = publish_version(scd2_merge(read_table(spark, root, "customer_history"),
+    hist_c = publish_version(scd2_merge(_previous(spark, root, state, "customer_history"),
                                         staging.without_deletes(stg_c), "customer_id", run_ts),
-                             spark, layer_path(spark, "snapshots", "customers_snapshot"))
-    hist_a = publish_version(scd2_merge(read_table(spark, root, "account_history"),
+                             spark, f"{state}/customer_history")
+    hist_a = publish_version(scd2_merge(_previous(spark, root, state, "account_history"),
                                         staging.without_deletes(stg_a), "account_id", run_ts),
-                             spark, layer_path(spark, "snapshots", "accounts_snapshot"))
+                             spark, f"{state}/account_history")
 
     dim_c = replace_table(gold.dim_customers(hist_c), spark, "gold", "dim_customers")
     dim_a = replace_table(gold.dim_accounts(hist_a), spark, "gold", "dim_accounts")
-    target = read_table(spark, root, "transaction_facts")
+    target = _previous(spark, root, state, "transaction_facts")
     new_rows = materialize(gold.fact_delta_rows(target, stg_t, dim_a, run_ts), spark, "refresh-delta")
-    fact = persist_fact(spark, target, new_rows)
+    fact = publish_version(merge_upsert(target.select(*gold.FACT_COLUMNS), new_rows, "transaction_id"), spark,
+                           f"{state}/transaction_facts")
     acc_sum = replace_table(gold.account_summary(dim_a, fact), spark, "gold", "account_summary")
     cust_sum = replace_table(gold.customer_summary(dim_c, dim_a, fact), spark, "gold", "customer_summary")
     fraud = replace_table(gold.fraud_monitoring(fact), spark, "gold", "fraud_monitoring")
