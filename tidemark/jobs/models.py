@@ -120,7 +120,8 @@ def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) ->
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_day").parquet(table))
     else:
-        result.repartitionByRange("transaction_day", "transaction_id").write.partitionBy("transaction_day").parquet(table)
+        (result.repartitionByRange("transaction_day", "transaction_id")
+         .write.partitionBy("transaction_day").parquet(table))
     return result.select(*gold.FACT_COLUMNS)
 
 

@@ -265,7 +265,8 @@ def payload_fields(spark: SparkSession, root: str) -> DataFrame:
 def typed_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per landed account record: key and time text beside their lenient typed values, and the typed balance."""
     p = staging.parsed_changes(_read(spark, root, "landing_records"), "accounts")
-    return p.select(_after("account_id").alias("account_id_text"), try_integer(_after("account_id")).alias("account_id"),
+    return p.select(_after("account_id").alias("account_id_text"),
+                    try_integer(_after("account_id")).alias("account_id"),
                     try_money(_after("balance")).alias("balance"),
                     _after("updated_at").alias("updated_at_text"),
                     try_timestamp(_after("updated_at")).alias("updated_at"))

@@ -239,7 +239,8 @@ def stale_pending_transactions(stg_tx: DataFrame, as_of, max_age_hours: float =
     as_of = to_ts(as_of)
     latest = staging.latest_transactions(stg_tx)
     cutoff = as_of - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(max_age_hours) * 3600))
-    hours = (F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("transaction_date").cast("timestamp"))) / 3.6e9
+    age_micros = F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("transaction_date").cast("timestamp"))
+    hours = age_micros / 3.6e9
     return latest.where((F.col("transaction_status") == "PENDING") & F.col("transaction_date").isNotNull()
                         & (F.col("transaction_date") <= cutoff)).select(
         "transaction_id", "account_id", "amount", "transaction_date", hours.alias("pending_hours"))

@@ -72,8 +72,8 @@ def history_replay(changes: DataFrame, key: str, start: str = RUN_START,
     and closed each version, so the state after any run can be read back with
     :func:`state_after_run`.
     """
-    rows = changes.where(F.col(key).isNotNull() & F.col("ingestion_timestamp").isNotNull()).withColumn("_run", run_index("ingestion_timestamp",
-                                                                                             start, hours))
+    seen = changes.where(F.col(key).isNotNull() & F.col("ingestion_timestamp").isNotNull())
+    rows = seen.withColumn("_run", run_index("ingestion_timestamp", start, hours))
     per_run = latest_per_key(rows, [key, "_run"], desc_nulls_first(*staging.LATEST_ORDER))
     cols = changes.columns
     order = F.struct(*[x for c in staging.LATEST_ORDER for x in (F.col(c).isNull(), F.col(c))])
@@ -107,7 +107,8 @@ def _versions(events: DataFrame, key: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy("_run")
     prev = F.lag("updated_at").over(w)
     first = F.lag("_run").over(w).isNull()
-    simple = tagged.where(~F.col("_leaves")).withColumn("_opens", first | (prev.isNotNull() & (F.col("updated_at") > prev)))
+    rises = prev.isNotNull() & (F.col("updated_at") > prev)
+    simple = tagged.where(~F.col("_leaves")).withColumn("_opens", first | rises)
     opened = simple.where("_opens").withColumn("dbt_valid_from", F.col("updated_at"))
     simple_versions = (opened.withColumn("dbt_valid_to", F.lead("dbt_valid_from").over(w))
                        .withColumn("closed_run", F.lead("_run").over(w)).drop("_opens"))

@@ -53,7 +53,8 @@ def file_load_writer(listing: DataFrame, audit: DataFrame, state_dir: str, landi
             outcomes = loading.file_outcomes(listed.join(loading.loaded_paths(seen), "source_path", "left_anti"),
                                              rows).persist()
             loaded = loading.raw_log_rows(rows, outcomes).withColumn("payload", parse_payload("payload"))
-            for table in [r["table_name"] for r in outcomes.where("loadable").select("table_name").distinct().collect()]:
+            tables = [r["table_name"] for r in outcomes.where("loadable").select("table_name").distinct().collect()]
+            for table in tables:
                 (loaded.where(F.col("table_name") == table).drop("table_name")
                  .write.mode("append").parquet(f"{state_dir}/bronze_{table}"))
             loading.audit_rows(outcomes, started, _now()).write.mode("append").parquet(audit_path)
