@@ -11,7 +11,7 @@ bounded by the number of runs, not by its number of changes.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import to_ts
@@ -136,20 +136,25 @@ def fact_replay(stg: DataFrame, dim_acc: DataFrame, table: str, start: str = RUN
     transactions), and no anti-join against the fact's keys is needed.
     """
     from tidemark import schemas
-    from tidemark.operators.history import high_water_mark
     from tidemark.plans import gold
     from tidemark.sources.layers import publish_version
 
     spark = stg.sparkSession
     last = stg.agg(F.max(run_index("ingestion_timestamp", start, hours)).alias("k")).first()["k"]
     fact = spark.createDataFrame([], schemas.TRANSACTION_FACTS)
+    mark = "1900-01-01 00:00:00"
     for k in range(1, (last or 0) + 1):
         run_ts = run_time(F.lit(k), start, hours)
         visible = stg.where(F.col("ingestion_timestamp") <= run_ts)
-        if sliced:
-            window = visible.where(F.col("ingestion_timestamp") > high_water_mark(fact, "ingestion_timestamp"))
-            merged = gold.merge_delta(fact, staging.without_deletes(window), dim_acc, run_ts)
-        else:
-            merged = gold.fact_incremental(fact, visible, dim_acc, run_ts)
-        fact = publish_version(merged, spark, table)
+        if not sliced:
+            fact = publish_version(gold.fact_incremental(fact, visible, dim_acc, run_ts), spark, table)
+            continue
+        window = visible.where(F.col("ingestion_timestamp") > to_ts(mark))
+        merged = gold.merge_delta(fact, staging.without_deletes(window), dim_acc, run_ts)
+        # The next run's high-water mark is observed while this run's fact is written.
+        seen = Observation(f"fact-mark-{k}")
+        fact = publish_version(merged.observe(seen, F.max("ingestion_timestamp").alias("mark")), spark, table)
+        observed = seen.get["mark"]
+        if observed is not None:
+            mark = observed.isoformat(sep=" ")
     return fact
