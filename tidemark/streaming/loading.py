@@ -55,8 +55,11 @@ def file_load_writer(listing: DataFrame, audit: DataFrame, state_dir: str, landi
             loaded = loading.raw_log_rows(rows, outcomes).withColumn("payload", parse_payload("payload"))
             tables = [r["table_name"] for r in outcomes.where("loadable").select("table_name").distinct().collect()]
             for table in tables:
+                # One raw-log partition per micro-batch: a replayed batch replaces its own rows.
                 (loaded.where(F.col("table_name") == table).drop("table_name")
-                 .write.mode("append").parquet(f"{state_dir}/bronze_{table}"))
+                 .withColumn("load_batch", F.lit(f"stream-{batch_id:010d}"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
+                 .parquet(f"{state_dir}/bronze_{table}"))
             loading.audit_rows(outcomes, started, _now()).write.mode("append").parquet(audit_path)
             for r in outcomes.where("loadable").select("source_path").collect():
                 src = f"{landing_dir}/{r['source_path']}"
