@@ -22,16 +22,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     before the shuffle: a hot key is cut to one row per input partition on the
     map side and never gathers all its rows in one task.
 
-    With ``drop_null_keys`` rows with a NULL key are dropped after ranking (the
-    NULL group is cut to one row per partition like any other).  Dropping them
-    here instead of before keeps the key test from being pushed below the
-    projection that computes the key, where it would evaluate that projection
-    (such as a JSON parse) a second time.
+    With ``drop_null_keys`` rows with a NULL key are dropped first.  The rank
+    filter is kept in the plain ``row_number() = 1`` form, which is what lets
+    Spark plan the partial limit.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    first = F.col("_rank") == 1
     if drop_null_keys:
-        keep = F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]), first).otherwise(False)
-    else:
-        keep = first
-    return df.withColumn("_rank", F.row_number().over(w)).where(keep).drop("_rank")
+        df = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
