@@ -77,10 +77,9 @@ def mix_sources(documents: DataFrame, repeats: float = REPEATS, entropy: float |
     total = sources.agg(F.sum("tokens")).first()[0] or 1
     quota = F.lit(budget) * F.pow(F.col("tokens") / total, F.lit(exponent)) / power
     sources = sources.withColumn("quota", F.when(F.col("tokens") > 0, quota).otherwise(0.0)).select(
-        "of", F.when(F.col("tokens") > 0, F.floor(F.col("quota") / F.col("tokens") + 1e-9)).otherwise(1).alias("passes"),
-        F.when(F.col("tokens") > 0, F.col("quota") % F.col("tokens")).otherwise(0.0).alias("rest"),
-        F.ceil(F.greatest("tokens", F.lit(1)) / BLOCK_TOKENS).alias("blocks"), "tokens")
-    sources = sources.withColumn("rest", F.when(F.col("tokens") - F.col("rest") < 1e-6 * F.col("tokens"), 0.0).otherwise(F.col("rest")))
+        "of", F.when(F.col("tokens") > 0, F.floor(F.col("quota") / F.col("tokens") + 1e-6)).otherwise(1).alias("passes"),
+        F.ceil(F.greatest("tokens", F.lit(1)) / BLOCK_TOKENS).alias("blocks"), "tokens", "quota")
+    sources = sources.withColumn("rest", F.greatest(F.col("quota") - F.col("passes") * F.col("tokens"), F.lit(0.0)))
     sources = materialize(sources, spark, "source-quotas")
 
     place = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
