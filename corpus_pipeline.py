@@ -15,7 +15,7 @@ from tidemark.llm.jaccard_join import similar_documents
 from tidemark.llm.language_id import UNKNOWN, learn, predict
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.secret_scan import redact_secrets
-from tidemark.sources.layers import materialize
+from tidemark.llm.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

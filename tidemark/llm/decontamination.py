@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.words import mix, words_of
-from tidemark.sources.layers import materialize
 
 ROUNDS = 5
 LEAST = 5

@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.words import Words, ids_back, ids_of, in_blocks, member, mix, signed, unsigned, words_of
-from tidemark.sources.layers import materialize
 
 STATES = 6
 CLASSES = 4096
@@ -220,6 +220,7 @@ def score_texts(documents: DataFrame, learned) -> DataFrame:
         .select("key", "block", F.sum("n").over(by_key).alias("total"), F.count("*").over(by_key).alias("blocks"),
                 F.min(F.when(F.col("n") > 0, F.col("block"))).over(by_key).alias("first"))
         .where("blocks > 1").select("key", "block", "total", "first"))
+    shared = materialize(shared, spark, "shared-words")
     counted = materialize(docs.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         _count_rows, "doc_id long, text string, learned boolean, n_tokens long, known long, weight double, by_class array<long>"), spark, "word-counts")
     table = (counted.where("by_class is not null").select(F.posexplode("by_class")).groupBy("pos").agg(F.sum("col").alias("n")).toPandas())

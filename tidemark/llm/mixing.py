@@ -24,7 +24,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.layers import materialize
+from tidemark.llm.storage import materialize
+
 
 REPEATS = 4.0
 BLOCK_TOKENS = 1 << 18

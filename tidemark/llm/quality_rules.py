@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.words import IS_SPACE, covered, grams, span_keys, words_of
-from tidemark.sources.layers import materialize
 
 #: At most this share of good documents may be rejected by all cutoffs of a stratum together.
 FALSE_REJECTION = 0.02

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.words import (BLOCK_DOCS, Words, covered, grams, ids_back, ids_of, in_blocks, joined, member, signed,
                                 unsigned, words_of)
 
@@ -114,11 +115,13 @@ def remove_repeated_passages(documents: DataFrame, block_docs: int = BLOCK_DOCS)
         docs.groupBy("block").applyInArrow(_anchor_rows, "key long, block long, doc long")
         .select("key", "block", F.min("doc").over(by_key).alias("first"), F.max("doc").over(by_key).alias("last"))
         .where("first < last").select("key", "block"))
+    shared = materialize(shared, documents.sparkSession, "shared-anchors")
     seen = (
         docs.groupBy("block").cogroup(shared.groupBy("block"))
         .applyInArrow(_window_rows, "key long, key2 long, low long, high long, block long")
         .select("key", "block", "high", F.min("low").over(Window.partitionBy("key", "key2")).alias("first"))
         .where("first < high").select("key", "block", "first"))
+    seen = materialize(seen, documents.sparkSession, "repeated-windows")
     return docs.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(
         _result_rows, "doc_id long, n_words long, n_removed long, kept_text string")
 

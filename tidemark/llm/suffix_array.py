@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidemark.sources.layers import materialize
+from tidemark.llm.storage import materialize
+
 
 SUFFIX = "suffix binary, doc long, place long"
 MATCH = "doc_id long, start long, end long, other_doc_id long"

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import materialize
 from tidemark.llm.suffix_array import SUFFIX, neighbour_matches, suffix_table
 from tidemark.llm.words import BLOCK_DOCS, Words, grams, ids_of, in_blocks, member, mix, signed, unsigned, words_of
-from tidemark.sources.layers import materialize
 
 LENGTH = 50
 GRAM = 8
@@ -93,6 +93,7 @@ def repeated_passages(documents: DataFrame, block_docs: int = BLOCK_DOCS) -> Dat
         docs.groupBy("block").applyInArrow(_prefix_rows, "key long, block long, doc long")
         .select("key", "block", F.min("doc").over(by_key).alias("low"), F.max("doc").over(by_key).alias("high"))
         .where("low < high").select("key", "block"))
+    shared = materialize(shared, documents.sparkSession, "shared-suffixes")
     suffixes = docs.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_suffix_rows, SUFFIX)
     # Written once, as range partitioning reads its input twice.
     matches = neighbour_matches(materialize(suffixes, documents.sparkSession, "suffixes"), LENGTH)
