@@ -56,15 +56,17 @@ def embed(key: np.ndarray, start: np.ndarray, walk: Walk, turn: int) -> tuple[np
     rng = np.random.default_rng([walk.steps, turn])
     chosen = set(rng.choice(walk.steps, walk.sample, replace=False).tolist())
     coin = mix(key + np.uint64(rng.integers(1 << 62)))
-    at, last = start.copy(), len(key) - 1
+    # Walks may run over the end of the last text; nothing there counts.
+    coin = np.concatenate([coin, np.zeros(walk.steps, np.uint64)])
+    moves = coin.view(np.int64)
+    at = start.copy()
     out = np.full(len(start), walk.steps * 64 + turn, np.uint64)
     for step in range(walk.steps):
-        here = coin[at]
         if step in chosen:
-            out = (out ^ here) * np.uint64(0x9E3779B97F4A7C15)
+            out += coin[at]
+            out *= np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
-        at += (here >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
+        at += (moves >> step & 1)[at]
     return out, at
 
 
@@ -83,13 +85,18 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "short": pa.array(np.full(int(whole.sum()), walk is WALKS[1]))})
 
 
+def _bit_places(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return signature & (BITS - 1), signature >> 32 & (BITS - 1)
+
+
 def _bitmap(signatures: DataFrame) -> np.ndarray:
-    """A bit for every item signature; at most ``BITS`` bits come to the driver, however many items there are."""
-    bit = F.pmod("signature", F.lit(BITS))
-    rows = signatures.groupBy(F.floor(bit / 64).alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(signature, {BITS}) % 64 as int)))").alias("bits")).toPandas()
+    """Two bits for every item signature; at most ``BITS`` bits come to the driver, however many items there are."""
+    places = F.explode(F.array(F.col("signature").bitwiseAND(BITS - 1), F.shiftright("signature", 32).bitwiseAND(BITS - 1)))
+    rows = (signatures.select(places.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas())
     out = np.zeros(BITS // 64, np.int64)
     out[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return out.view(np.uint64)
+    return out
 
 
 def _suspects(documents: DataFrame, bitmap: np.ndarray, walks: list[Walk], reach: int) -> DataFrame:
@@ -108,8 +115,9 @@ def _suspects(documents: DataFrame, bitmap: np.ndarray, walks: list[Walk], reach
                     start = np.flatnonzero(place % walk.stride == 0)
                     for turn in range(ROUNDS if len(start) else 0):
                         signature, _ = embed(words.key, start, walk, turn)
-                        bit = signature.view(np.int64) % BITS
-                        hit = np.flatnonzero(bits[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1))
+                        one, two = _bit_places(signature.view(np.int64))
+                        hit = np.flatnonzero(bits[one >> 6] >> (one & 63) & 1)
+                        hit = hit[bits[two[hit] >> 6] >> (two[hit] & 63) & 1 > 0]
                         found.append((start[hit], signature[hit]))
                 if not found:
                     continue
