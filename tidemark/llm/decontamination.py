@@ -184,7 +184,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = EDITS)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     suspects = _suspects(rows, _bitmap(signatures), [w for w, short in zip(WALKS, (False, True)) if short in used], int(longest))
     suspects = materialize(suspects.withColumn("id", F.monotonically_increasing_id()), spark, "suspects")
-    pairs = suspects.select("id", F.explode("signatures").alias("signature")).join(signatures, "signature").select("id", "item").distinct()
+    pairs = suspects.select("id", F.explode("signatures").alias("signature")).join(signatures, "signature")
+    # One signature in common is often chance; a leak, also an edited one, has several.
+    pairs = pairs.groupBy("id", "item").agg(F.count_distinct("signature").alias("n")).where("n > 1").select("id", "item")
     checked = pairs.join(suspects, "id").join(items, "item").select("doc_id", "item_id", "item", "stretch").mapInArrow(
         _verify, f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, n_item_words long, distance long")
     return (checked.where(F.col("distance") <= F.floor(edits * F.col("n_item_words")))

@@ -72,7 +72,8 @@ def mix_sources(documents: DataFrame, repeats: float = REPEATS, entropy: float |
     """
     spark = documents.sparkSession
     kept = [c for c in documents.columns if c not in ("n_tokens", "copies", "reads")]
-    rows = documents.select(*kept, _tokens("text").alias("n_tokens"))
+    # Input columns travel in a struct, so that none clashes with a name used here.
+    rows = documents.select(F.struct(*kept).alias("row"), "doc_id", "source", _tokens("text").alias("n_tokens"))
     sources = materialize(rows.groupBy(F.col("source").alias("of")).agg(F.sum("n_tokens").alias("tokens")), spark, "sources")
     exponent, power, budget = choose_exponent(sources, repeats, entropy, budget)
     total = sources.agg(F.sum("tokens")).first()[0] or 1
@@ -100,7 +101,7 @@ def mix_sources(documents: DataFrame, repeats: float = REPEATS, entropy: float |
     reads = F.transform(F.sequence(F.lit(1).cast("long"), F.col("copies")), lambda p: F.struct(
         p.alias("pass"), F.xxhash64(F.lit(seed), p, "source", "block").alias("block_key"), F.xxhash64(F.lit(seed), p, "doc_id", "n_tokens").alias("key")))
     out = whole.unionByName(split)
-    return out.select(*kept, "n_tokens", "copies", F.when(F.col("copies") > 0, reads).otherwise(F.array().cast("array<struct<pass:bigint,block_key:bigint,key:bigint>>")).alias("reads"))
+    return out.select("row.*", "n_tokens", "copies", F.when(F.col("copies") > 0, reads).otherwise(F.array().cast("array<struct<pass:bigint,block_key:bigint,key:bigint>>")).alias("reads"))
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
