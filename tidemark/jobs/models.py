@@ -14,7 +14,8 @@ from tidemark import schemas
 from tidemark.plans import gold, replay, staging
 from tidemark.operators.history import merge_upsert, scd2_merge
 from tidemark.session import configure, scratch_dir
-from tidemark.sources.layers import layer_path, materialize, path_exists, publish_version, replace_table
+from tidemark.sources.day_tables import day_name, read_days, write_days
+from tidemark.sources.layers import layer_path, materialize, publish_version, replace_table
 from tidemark.sources.tables import read_table
 
 # Default run time of a scheduled run, used when no clock value is passed.
@@ -93,45 +94,45 @@ def fact_transactions_full_rebuild(spark: SparkSession, root: str, run_ts: str =
     configure(spark, root)
     stg = staging.stg_transactions(_landing(spark, root))
     fact = gold.fact_full_rebuild(stg, _dims(spark, root)[1], run_ts)
-    return replace_table(fact.withColumn("transaction_day", F.to_date("transaction_date")), spark, "gold",
-                         "fact_transactions", partition_by=["transaction_day"],
-                         cluster_by=["transaction_day", "transaction_id"]).select(*gold.FACT_COLUMNS)
+    table = layer_path(spark, "gold", "fact_transactions_rebuilt")
+    write_days(fact.select(*gold.FACT_COLUMNS), spark, table, "transaction_date", "transaction_id")
+    return read_days(spark, table, schemas.TABLES["transaction_facts"]).select(*gold.FACT_COLUMNS)
 
 
-def persist_fact(spark: SparkSession, target: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge ``new_rows`` into ``target`` and persist the result as gold.fact_transactions.
+def fact_baseline(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The fact a merge starts from: the published table, seeded from the given one before the first run."""
+    schema = schemas.TABLES["transaction_facts"]
+    if (published := read_days(spark, table, schema)) is not None:
+        return published
+    write_days(read_table(spark, root, "transaction_facts"), spark, table, "transaction_date", "transaction_id")
+    return read_days(spark, table, schema)
 
-    The result is materialized once.  In the persisted table, partitioned by
-    transaction date, only the dates the merge changes (new rows' dates and
-    replaced rows' old dates) are rewritten, by dynamic partition overwrite,
-    which publishes all of them together when the write commits; a replay
-    rewrites the same content.
+
+def persist_fact(spark: SparkSession, table: str, new_rows: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` into the published fact ``table`` and return the table read back.
+
+    Only the days that hold new rows or held replaced ones are written.  A day that loses all its rows
+    leaves the table.
     """
-    result = materialize(
-        merge_upsert(target.select(*gold.FACT_COLUMNS), new_rows, "transaction_id")
-        .withColumn("transaction_day", F.to_date("transaction_date")),
-        spark, "fact")
-    table = layer_path(spark, "gold", "fact_transactions")
-    if path_exists(spark, table):
-        days = gold.changed_days(target, new_rows)
-        result_days = result.join(F.broadcast(days), result["transaction_day"].eqNullSafe(days["transaction_day"]),
-                                  "left_semi")
-        (result_days.repartitionByRange("transaction_day", "transaction_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("transaction_day").parquet(table))
-    else:
-        (result.repartitionByRange("transaction_day", "transaction_id")
-         .write.partitionBy("transaction_day").parquet(table))
-    return result.select(*gold.FACT_COLUMNS)
+    schema = schemas.TABLES["transaction_facts"]
+    target = read_days(spark, table, schema)
+    replaced = target.join(new_rows.select("transaction_id"), "transaction_id", "left_semi")
+    days = replaced.select(day_name("transaction_date").alias("day")).union(new_rows.select(day_name("transaction_date")))
+    changed = {r["day"] for r in days.distinct().collect()}
+    if changed:
+        old = read_days(spark, table, schema, changed).select(*gold.FACT_COLUMNS)
+        write_days(merge_upsert(old, new_rows, "transaction_id"), spark, table, "transaction_date", "transaction_id", changed)
+    return read_days(spark, table, schema).select(*gold.FACT_COLUMNS)
 
 
 def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Merge newly landed transaction changes into the fact left by the previous run."""
     configure(spark, root)
-    target = read_table(spark, root, "transaction_facts")
+    table = layer_path(spark, "gold", "fact_transactions")
+    target = fact_baseline(spark, root, table)
     stg = staging.stg_transactions(_landing(spark, root))
     new_rows = materialize(gold.fact_delta_rows(target, stg, _dims(spark, root)[1], run_ts), spark, "fact-delta")
-    return persist_fact(spark, target, new_rows)
+    return persist_fact(spark, table, new_rows)
 
 
 def account_summary(spark: SparkSession, root: str) -> DataFrame:

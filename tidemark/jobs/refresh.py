@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs.loading import run_load
 from tidemark import schemas
-from tidemark.jobs.models import DEFAULT_RUN_TS
-from tidemark.operators.history import merge_upsert, scd2_merge
+from tidemark.jobs.models import DEFAULT_RUN_TS, fact_baseline, persist_fact
+from tidemark.operators.history import scd2_merge
 from tidemark.plans import gold, quality, staging
 from tidemark.session import configure
 from tidemark.sources.layers import layer_path, materialize, publish_version, read_versioned, replace_table
@@ -51,7 +51,9 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
     configure(spark, root)
     state = layer_path(spark, "refresh", "state")
     load = run_load(spark, root)
-    landing = read_table(spark, root, "landing_records")
+    # Rows of files that the load rejected must not reach the silver tables.
+    rejected = load["outcomes"].where(~F.col("loadable")).select(F.col("source_path").alias("source_file"))
+    landing = read_table(spark, root, "landing_records").join(rejected, "source_file", "left_anti")
 
     stg_c = replace_table(staging.stg_customers(landing), spark, "silver", "stg_customers")
     stg_a = replace_table(staging.stg_accounts(landing), spark, "silver", "stg_accounts")
@@ -66,10 +68,9 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
 
     dim_c = replace_table(gold.dim_customers(hist_c), spark, "gold", "dim_customers")
     dim_a = replace_table(gold.dim_accounts(hist_a), spark, "gold", "dim_accounts")
-    target = _previous(spark, root, state, "transaction_facts")
+    target = fact_baseline(spark, root, f"{state}/transaction_facts_by_day")
     new_rows = materialize(gold.fact_delta_rows(target, stg_t, dim_a, run_ts), spark, "refresh-delta")
-    fact = publish_version(merge_upsert(target.select(*gold.FACT_COLUMNS), new_rows, "transaction_id"), spark,
-                           f"{state}/transaction_facts")
+    fact = persist_fact(spark, f"{state}/transaction_facts_by_day", new_rows)
     acc_sum = replace_table(gold.account_summary(dim_a, fact), spark, "gold", "account_summary")
     cust_sum = replace_table(gold.customer_summary(dim_c, dim_a, fact), spark, "gold", "customer_summary")
     fraud = replace_table(gold.fraud_monitoring(fact), spark, "gold", "fraud_monitoring")

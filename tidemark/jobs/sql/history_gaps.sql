@@ -1,13 +1,12 @@
--- Uncovered time between consecutive versions of each key (DuckDB).
+-- Time between versions of each key that no version covers (DuckDB).
 WITH h AS (
-  SELECT DISTINCT 'customers' AS table_name, customer_id AS entity_id, dbt_valid_from, dbt_valid_to
+  SELECT 'customers' AS table_name, customer_id AS entity_id, dbt_valid_from, coalesce(dbt_valid_to, TIMESTAMP '9999-12-31') AS ends
   FROM customer_history WHERE dbt_valid_from IS NOT NULL
   UNION ALL
-  SELECT DISTINCT 'accounts', account_id, dbt_valid_from, dbt_valid_to FROM account_history WHERE dbt_valid_from IS NOT NULL
+  SELECT 'accounts', account_id, dbt_valid_from, coalesce(dbt_valid_to, TIMESTAMP '9999-12-31') FROM account_history WHERE dbt_valid_from IS NOT NULL
 ), o AS (
-  SELECT *, lead(dbt_valid_from) OVER (PARTITION BY table_name, entity_id ORDER BY dbt_valid_from, dbt_valid_to ASC NULLS LAST) AS nxt
+  SELECT *, max(ends) OVER (PARTITION BY table_name, entity_id ORDER BY dbt_valid_from, ends ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
   FROM h
 )
-SELECT table_name, entity_id, dbt_valid_to AS gap_start, nxt AS gap_end,
-  epoch_us(nxt - dbt_valid_to) / 1e6 AS gap_seconds
-FROM o WHERE dbt_valid_to IS NOT NULL AND dbt_valid_to < nxt
+SELECT table_name, entity_id, covered AS gap_start, dbt_valid_from AS gap_end, epoch_us(dbt_valid_from - covered) / 1e6 AS gap_seconds
+FROM o WHERE covered < dbt_valid_from

@@ -7,6 +7,7 @@ lets each be checked in isolation.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tidemark.operators.history import scd2_merge
 from tidemark.plans import gold, loading, staging
 from tidemark.plans.feed import decode_change_records
 from tidemark.session import configure
-from tidemark.sources.layers import layer_path, path_exists, replace_table
+from tidemark.sources.layers import layer_path, move_path, path_exists, replace_table
 from tidemark.sources.tables import read_table
 from tidemark.streaming import changes
 
@@ -61,8 +62,11 @@ def landing_sink(spark: SparkSession, root: str) -> DataFrame:
     """
     messages = _read(spark, root, "change_messages")
     out = layer_path(spark, "landing", "batch")
-    if not path_exists(spark, f"{out}/raw"):
-        changes.landing_writer(out)(messages, 0)
+    if not path_exists(spark, out):
+        # Landed aside and moved in one step: the folder exists only when every table is in it.
+        attempt = layer_path(spark, "landing", f"attempt-{uuid.uuid4().hex}")
+        changes.landing_writer(attempt)(messages, 0)
+        move_path(spark, attempt, out)
     return changes.read_landed(spark, out)
 
 

@@ -9,6 +9,7 @@ from tidemark.functions import hour_bucket, surrogate_key, to_ts, zero_fill
 from tidemark.operators.dedup import desc_nulls_first, latest_per_key
 from tidemark.operators.history import incremental_rows, merge_upsert
 from tidemark.plans.staging import TRANSACTION_ORDER, latest_transactions, without_deletes
+from tidemark.sources.layers import materialize
 
 # Fraud thresholds: a single transaction of at least this amount is high value,
 # and this many transactions of one account in one clock hour are high frequency.
@@ -51,15 +52,16 @@ def current_accounts(dim: DataFrame) -> DataFrame:
     return latest_per_key(dim.where("is_current"), ["account_id"], [F.col("effective_from").desc_nulls_last()])
 
 
-def fact_rows(staged_latest: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
+def fact_rows(staged_latest: DataFrame, dim_acc: DataFrame, run_ts, is_current: bool = False) -> DataFrame:
     """Fact rows for staged transactions, enriched with the account's current version.
 
-    The account side has one row per account, so the left join never fans out;
-    a hot account on the transaction side is split by adaptive skew-join handling,
-    and a small account side is broadcast by adaptive execution from its
-    measured size.
+    The account side has one row per account, so the left join never fans out.
+    It is written before the join: adaptive execution splits a hot account only
+    when both sides are shuffled for the join alone, not for a window below it.
+    ``is_current`` says that ``dim_acc`` is such a table already.
     """
-    acc = current_accounts(dim_acc).select(
+    current = dim_acc if is_current else materialize(current_accounts(dim_acc), dim_acc.sparkSession, "current-accounts")
+    acc = current.select(
         "account_id", "account_sk", F.col("customer_id").alias("_customer_id"),
         F.col("account_type").alias("_account_type"), F.col("currency").alias("_currency"))
     t = staged_latest.join(acc, "account_id", "left")
@@ -107,9 +109,12 @@ def fact_delta_rows(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts)
 
 
 def merge_delta(fact: DataFrame, delta: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
-    """Merge already-selected delta changes into the fact: latest change per transaction replaces its row."""
+    """Merge already-selected delta changes into the fact: latest change per transaction replaces its row.
+
+    ``dim_acc`` holds one current version per account.
+    """
     latest = latest_per_key(delta, ["transaction_id"], desc_nulls_first(*TRANSACTION_ORDER))
-    return merge_upsert(fact.select(*FACT_COLUMNS), fact_rows(latest, dim_acc, run_ts), "transaction_id")
+    return merge_upsert(fact.select(*FACT_COLUMNS), fact_rows(latest, dim_acc, run_ts, is_current=True), "transaction_id")
 
 
 def fact_incremental(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
@@ -122,17 +127,6 @@ def fact_incremental(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts
     return merge_upsert(fact.select(*FACT_COLUMNS), new_rows, "transaction_id")
 
 
-def changed_days(fact: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Transaction dates a merge touches: dates of new rows and old dates of replaced rows.
-
-    One row per date, so its size is bounded by the calendar span of the data.
-    """
-    replaced = fact.join(new_rows.select("transaction_id"), "transaction_id", "left_semi")
-    return (new_rows.select(F.to_date("transaction_date").alias("transaction_day"))
-            .unionByName(replaced.select(F.to_date("transaction_date").alias("transaction_day")))
-            .distinct())
-
-
 # Marts ---------------------------------------------------------------------
 
 def activity_rollup(fact: DataFrame, key: str, count_col) -> DataFrame:

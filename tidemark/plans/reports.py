@@ -82,11 +82,11 @@ def dormant_accounts(dim_acc: DataFrame, fact: DataFrame, as_of, window_days: in
     as_of = to_ts(as_of)
     start = as_of - F.expr(f"INTERVAL {int(window_days)} DAYS")
     accounts = dim_acc.where(F.col("is_current") & (F.col("account_status") == "Active"))
-    recent = fact.where(F.col("transaction_date").between(start, as_of)).select("account_id")
-    last = fact.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.max("transaction_date").alias("last_transaction"))
-    return (accounts.join(recent, "account_id", "left_anti")
-            .join(last, "account_id", "left")
+    # One row for each account before the join, so a busy account puts no load on a single task.
+    activity = fact.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.max("transaction_date").alias("last_transaction"),
+        F.count(F.when(F.col("transaction_date").between(start, as_of), 1)).alias("_recent"))
+    return (accounts.join(activity, "account_id", "left").where(F.coalesce("_recent", F.lit(0)) == 0)
             .select("account_id", "customer_id", "balance", "last_transaction"))
 
 
@@ -174,17 +174,16 @@ def daily_account_balances(history: DataFrame, first_day: str, last_day: str) ->
 
 
 def history_gaps(history: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Consecutive versions of a key with uncovered time between them: one ends before the next starts.
+    """Time between versions of a key that no version covers.
 
-    Versions are ordered by start (NULL starts and exact repeats left out); a
-    gap is reported when a closed version's end is earlier than the next start.
+    Versions are ordered by start (NULL starts left out); a gap is reported when every version so far
+    ends before the next one starts.  An open version covers everything after its start.
     """
     h = history.where(F.col("dbt_valid_from").isNotNull()).select(
-        F.col(key).alias("entity_id"), "dbt_valid_from", "dbt_valid_to").dropDuplicates()
-    w = Window.partitionBy("entity_id").orderBy("dbt_valid_from", F.col("dbt_valid_to").asc_nulls_last())
-    nxt = F.lead("dbt_valid_from").over(w)
-    t = h.select("entity_id", F.col("dbt_valid_to").alias("gap_start"), nxt.alias("gap_end"))
-    return t.where(F.col("gap_start").isNotNull() & (F.col("gap_start") < F.col("gap_end"))).select(
+        F.col(key).alias("entity_id"), "dbt_valid_from", F.coalesce("dbt_valid_to", to_ts(OPEN_END)).alias("_end"))
+    w = Window.partitionBy("entity_id").orderBy("dbt_valid_from", "_end").rowsBetween(Window.unboundedPreceding, -1)
+    t = h.select("entity_id", F.max("_end").over(w).alias("gap_start"), F.col("dbt_valid_from").alias("gap_end"))
+    return t.where(F.col("gap_start") < F.col("gap_end")).select(
         F.lit(table_name).alias("table_name"), "entity_id", "gap_start", "gap_end",
         ((F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp")))
          / 1e6).alias("gap_seconds"))
