@@ -277,6 +277,21 @@ def test_landing_stream_restart_lands_nothing_twice(spark, data_dir):
         sorted(map(tuple, landed.select(*keys).collect()), key=repr)
 
 
+def test_each_landing_session_resumes_where_the_last_one_stopped(spark, data_dir):
+    from tidemark.jobs import streams
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.changes import read_landed
+
+    root = f"{data_dir}/sf0.001"
+    resumed = streams.stream_restart_resume(spark, root, sessions=4)
+    total = read_table(spark, root, "change_messages").count()
+    assert resumed.count() == total
+    out = f"{streams.stream_root(spark, root, 'resumed-4')}/out"
+    batches = read_landed(spark, out).groupBy("ingestion_timestamp").count().collect()
+    assert len(batches) >= 4 and all(0 < b["count"] < total for b in batches)
+    assert streams.stream_restart_resume(spark, root, sessions=4).count() == total
+
+
 def test_approximate_percentiles_are_within_rank_bounds(spark, data_dir):
     import math
 

@@ -270,12 +270,11 @@ def late_arriving_transactions(messages: DataFrame, max_delay_seconds: float = 3
 def unlanded_messages(messages: DataFrame, landing: DataFrame) -> DataFrame:
     """Broker records at or before their topic's landed mark that no landing row holds.
 
-    The marks table has one row per topic, so it is broadcast; the record-level
-    anti-join on (topic, partition, offset) is a shuffle join re-planned at run time.
+    Both joins are planned again at run time from measured sizes; the marks have one row per topic.
     """
     marks = landing.groupBy(F.col("kafka_topic").alias("topic")).agg(
         F.max(try_timestamp("kafka_timestamp")).alias("_mark")).where(F.col("_mark").isNotNull())
-    m = messages.join(F.broadcast(marks), "topic").where(
+    m = messages.join(marks, "topic").where(
         F.date_trunc("millisecond", F.col("timestamp")).cast("timestamp_ntz") <= F.col("_mark"))
     landed = landing.select(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"),
                             F.col("kafka_offset").alias("offset"))
@@ -288,12 +287,11 @@ def unlanded_messages(messages: DataFrame, landing: DataFrame) -> DataFrame:
 def consumer_offset_lag(messages: DataFrame, landing: DataFrame) -> DataFrame:
     """Per topic partition: newest broker and landed offsets and records not yet landed.
 
-    Landed maxima have one row per topic partition (a bounded set), broadcast
-    to the broker-side aggregation.
+    Landed maxima have one row per topic partition.
     """
     landed = landing.groupBy(F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition")).agg(
         F.max("kafka_offset").alias("landed_max_offset"))
-    j = messages.select("topic", "partition", "offset").join(F.broadcast(landed), ["topic", "partition"], "left")
+    j = messages.select("topic", "partition", "offset").join(landed, ["topic", "partition"], "left")
     behind = F.col("landed_max_offset").isNull() | (F.col("offset") > F.col("landed_max_offset"))
     return j.groupBy("topic", "partition").agg(
         F.max("offset").alias("broker_max_offset"),
