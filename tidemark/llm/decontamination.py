@@ -58,15 +58,15 @@ def embed(key: np.ndarray, start: np.ndarray, walk: Walk, turn: int) -> tuple[np
     coin = mix(key + np.uint64(rng.integers(1 << 62)))
     # Walks may run over the end of the last text; nothing there counts.
     coin = np.concatenate([coin, np.zeros(walk.steps, np.uint64)])
-    moves = coin.view(np.int64)
     at = start.copy()
     out = np.full(len(start), walk.steps * 64 + turn, np.uint64)
     for step in range(walk.steps):
+        here = coin[at]
         if step in chosen:
-            out += coin[at]
+            out += here
             out *= np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
-        at += (moves >> step & 1)[at]
+        at += here.view(np.int64) >> step & 1
     return out, at
 
 
@@ -100,7 +100,7 @@ def _bitmap(signatures: DataFrame) -> np.ndarray:
 
 
 def _suspects(documents: DataFrame, bitmap: np.ndarray, walks: list[Walk], reach: int) -> DataFrame:
-    """Stretches of documents around possible item signatures, with those signatures."""
+    """Stretches of documents around two or more possible item signatures, with those signatures."""
     shared = documents.sparkSession.sparkContext.broadcast(bitmap)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +128,15 @@ def _suspects(documents: DataFrame, bitmap: np.ndarray, walks: list[Walk], reach
                 new[1:] = (words.doc[at[1:]] != words.doc[at[:-1]]) | (np.diff(at) > reach)
                 begin = np.flatnonzero(new)
                 end = np.append(begin[1:], len(at))[:len(begin)]
+                # The different signatures of each stretch.
+                stretch = np.cumsum(new) - 1
+                signature = signature[np.lexsort((signature, stretch))]
+                fresh = new.copy()
+                fresh[1:] |= signature[1:] != signature[:-1]
+                several = np.bincount(stretch[fresh], minlength=len(begin)) > 1
+                bounds = np.searchsorted(stretch[fresh], np.arange(len(begin) + 1)).astype(np.int32)
+                signatures = pa.ListArray.from_arrays(pa.array(bounds), pa.array(signature[fresh].view(np.int64))).filter(pa.array(several))
+                begin, end = begin[several], end[several]
                 doc = words.doc[at[begin]]
                 first = np.maximum(at[begin] - reach, words.first[doc])
                 last = np.minimum(at[end - 1] + 2 * reach, words.first[doc + 1]) - 1
@@ -135,7 +144,7 @@ def _suspects(documents: DataFrame, bitmap: np.ndarray, walks: list[Walk], reach
                 yield pa.record_batch({
                     "doc_id": part["doc_id"].take(pa.array(doc)),
                     "stretch": pa.array([data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[last].tolist())], pa.string()),
-                    "signatures": pa.array([np.unique(signature[a:b]).view(np.int64) for a, b in zip(begin, end)], pa.list_(pa.int64()))})
+                    "signatures": signatures})
 
     return documents.mapInArrow(look, "doc_id long, stretch string, signatures array<long>")
 
@@ -162,15 +171,27 @@ def best_distance(item: list[str], text: list[str]) -> int:
     return best
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, distances = [], []
-        for item, text in zip(batch["item"].to_pylist(), batch["stretch"].to_pylist()):
-            words = _WORD.findall(item)
-            sizes.append(len(words))
-            distances.append(best_distance(words, _WORD.findall(text)))
-        yield pa.record_batch([batch["doc_id"], batch["item_id"], pa.array(sizes, pa.int64()), pa.array(distances, pa.int64())],
-                              ["doc_id", "item_id", "n_item_words", "distance"])
+def _verify(pairs: DataFrame, edits: float) -> DataFrame:
+    """Those ``pairs`` whose stretch holds the item with at most the share ``edits`` of its words edited."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, distances = [], [], []
+            for row, (item, text) in enumerate(zip(batch["item"].to_pylist(), batch["stretch"].to_pylist())):
+                words, text = _WORD.findall(item), _WORD.findall(text)
+                most = int(edits * len(words))
+                # Each word that the stretch lacks takes an edit of its own, which rules out most pairs.
+                present = set(text)
+                if sum(word not in present for word in words) <= most and (distance := best_distance(words, text)) <= most:
+                    kept.append(row)
+                    sizes.append(len(words))
+                    distances.append(distance)
+            found = batch.select(["doc_id", "item_id"]).take(pa.array(kept, pa.int64()))
+            yield pa.record_batch([*found.columns, pa.array(sizes, pa.int64()), pa.array(distances, pa.int64())],
+                                  ["doc_id", "item_id", "n_item_words", "distance"])
+
+    item_id = pairs.schema["item_id"].dataType.simpleString()
+    return pairs.mapInArrow(check, f"doc_id long, item_id {item_id}, n_item_words long, distance long")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
@@ -187,10 +208,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edits: float = EDITS)
     pairs = suspects.select("id", F.explode("signatures").alias("signature")).join(signatures, "signature")
     # One signature in common is often chance; a leak, also an edited one, has several.
     pairs = pairs.groupBy("id", "item").agg(F.count_distinct("signature").alias("n")).where("n > 1").select("id", "item")
-    checked = pairs.join(suspects, "id").join(items, "item").select("doc_id", "item_id", "item", "stretch").mapInArrow(
-        _verify, f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, n_item_words long, distance long")
-    return (checked.where(F.col("distance") <= F.floor(edits * F.col("n_item_words")))
-            .groupBy("doc_id", "item_id", "n_item_words").agg(F.min("distance").alias("distance")))
+    checked = _verify(pairs.join(suspects, "id").join(items, "item").select("doc_id", "item_id", "item", "stretch"), edits)
+    return checked.groupBy("doc_id", "item_id", "n_item_words").agg(F.min("distance").alias("distance"))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
