@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs carry a guarantee: few good documents are rejected.
 
-Every document gets a few shares (symbols, repeated lines, repeated words, capitals, digits).  For
-each share and each stratum (language), labelled good documents that were not used otherwise serve
-as a holdout.  Cutoffs are tried from the most lenient on; a stricter one is taken only while an
-exact binomial test rejects "this cutoff rejects more than its part of ``FALSE_REJECTION`` of good
-documents".  Trying in a fixed order costs no significance; the tests of all strata and shares
-together divide ``RISK`` (Bonferroni).  A stratum with too few labels gets no cutoff.
+Every document gets a few shares (symbols, repeated lines, repeated words, capitals, digits).  In
+each stratum (language) the cutoffs of all shares are lowered step by step, in an order that the
+labelled low-quality and the unlabelled documents set: first where a step catches most of the former
+for few of the latter.  Labelled good documents take no part in that and serve as a holdout; only
+where hardly any document is unlabelled, a tenth of them goes to the unlabelled side instead.  A
+further step is taken only while an exact binomial test rejects "the cutoffs together reject more
+than ``FALSE_REJECTION`` of good documents".  Trying in a fixed order costs no significance, so only
+the strata divide ``RISK`` (Bonferroni).  A stratum with too few labels gets no cutoff: with four
+strata, it needs 217 good ones.
 
 Counts over labelled documents are histograms of ``BINS`` equal bins, so what is gathered does not
 grow with the corpus.
@@ -33,6 +36,8 @@ FALSE_REJECTION = 0.02
 #: Probability that any cutoff breaks its promise.
 RISK = 0.05
 BINS = 200
+#: Share of documents that each bin counts for besides those in it, so that empty bins favour neither side.
+PRIOR = 0.1 / BINS
 REPEAT = 5
 SHARES = ("symbol_share", "line_share", "repeat_share", "capital_share", "digit_share")
 
@@ -122,7 +127,7 @@ def tail(rejected: int, total: int, rate: float) -> float:
 
 
 def strictest(counts: np.ndarray, rate: float, risk: float) -> int | None:
-    """The lowest bin that may be rejected together with all above it, or None."""
+    """The lowest rank that may be rejected together with all above it, or None."""
     total, above, best = int(counts.sum()), 0, None
     for i in range(len(counts) - 1, 0, -1):
         above += int(counts[i])
@@ -132,34 +137,89 @@ def strictest(counts: np.ndarray, rate: float, risk: float) -> int | None:
     return best
 
 
-def fit_cutoffs(counted: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, risk: float = RISK) -> DataFrame:
-    """``stratum``, ``share`` and ``cutoff`` for every share that may reject in a stratum."""
+def rejection_order(low: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rank of each bin of each share: the highest is rejected first, 0 never.
+
+    A share's bins go from the top down, in stretches that catch the most low-quality documents for
+    each other document; the stretches of all shares are merged by that ratio.
+    """
+    gain, cost = (np.cumsum((c / max(1, c[0].sum()) + PRIOR)[:, ::-1], axis=1)[:, ::-1] for c in (low, other))
+    gain, cost = (np.pad(c, ((0, 0), (0, 1))) for c in (gain, cost))
+    worth = np.zeros(low.shape)
+    for s in range(len(low)):
+        end = BINS
+        while end > 1:
+            ratio = (gain[s, 1:end] - gain[s, end]) / (cost[s, 1:end] - cost[s, end])
+            start = 1 + int(ratio.argmax())
+            # Rounding must not put a stretch before the one above it.
+            worth[s, start:end] = min(ratio.max(), worth[s, end] if end < BINS else np.inf)
+            end = start
+    share, bin_ = np.divmod(np.arange(low.size), BINS)
+    order = np.lexsort((-bin_, share, -worth.ravel()))
+    order = order[bin_[order] > 0]
+    rank = np.zeros(low.size, np.int32)
+    rank[order] = np.arange(len(order), 0, -1)
+    return rank
+
+
+def _bin(share: str) -> F.Column:
+    return F.least(F.floor(F.col(share) * BINS), F.lit(BINS - 1)).cast("int")
+
+
+#: The good documents that may stand in for unlabelled ones.
+_SPARE = "pmod(xxhash64(doc_id), 10) = 0"
+
+
+def rank_documents(counted: DataFrame, labels: DataFrame) -> DataFrame:
+    """``counted`` with each document's ``rank``: the higher, the earlier its stratum's cutoffs reject it.
+
+    ``spared`` tells the good documents that helped to set the order and are no part of the holdout.
+    """
+    grades = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
+    binned = F.explode(F.array(*[F.struct(F.lit(i).alias("share"), _bin(s).alias("bin")) for i, s in enumerate(SHARES)]))
+    seen = (
+        counted.where("not base_failed").join(grades, "doc_id", "left").where(f"quality is null or quality != 1 or {_SPARE}")
+        .select("stratum", "quality", binned.alias("x")).groupBy("stratum", "x.share", "x.bin")
+        .agg(F.count_if(F.col("quality") != 1).alias("low"), F.count_if(F.col("quality").isNull()).alias("other"),
+             F.count_if(F.col("quality") == 1).alias("spare")))
+    # A stratum whose documents are all good has an order too.
+    seen = seen.unionByName(counted.select("stratum").distinct().selectExpr("stratum", "0 share", "0 bin", "0L low", "0L other", "0L spare"))
+
+    def ranks(key: tuple, rows: pa.Table) -> pa.Table:
+        low, other, spare = np.zeros((3, len(SHARES), BINS))
+        for counts, name in ((low, "low"), (other, "other"), (spare, "spare")):
+            np.add.at(counts, (rows["share"].to_numpy(), rows["bin"].to_numpy()), rows[name].to_numpy())
+        needed = bool(other.sum() < spare.sum())
+        return pa.table({"stratum": [key[0].as_py()], "needed": [needed],
+                         "ranks": pa.array([rejection_order(low, other + spare if needed else other)], pa.list_(pa.int32()))})
+
+    order = materialize(seen.groupBy("stratum").applyInArrow(ranks, "stratum string, needed boolean, ranks array<int>"),
+                        counted.sparkSession, "rejection-order")
+    rank = F.greatest(*[F.get("ranks", _bin(s) + i * BINS) for i, s in enumerate(SHARES)])
+    return counted.join(order, "stratum", "left").withColumns({"rank": rank, "spared": F.expr(f"needed and {_SPARE}")}).drop("ranks", "needed")
+
+
+def fit_cutoffs(ranked: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, risk: float = RISK) -> DataFrame:
+    """``stratum`` and ``cutoff``, the lowest rank that may be rejected there."""
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id"))
-    binned = F.explode(F.array(*[F.struct(F.lit(s).alias("share"), F.least(F.floor(F.col(s) * BINS), F.lit(BINS - 1)).cast("int").alias("bin"))
-                                 for s in SHARES]))
-    held = counted.where("not base_failed").join(good, "doc_id").select("stratum", binned.alias("x")).groupBy("stratum", "x.share", "x.bin").count()
-    strata = held.agg(F.count_distinct("stratum")).first()[0]
-    rate, part = false_rejection / len(SHARES), risk / max(1, strata * len(SHARES))
+    held = ranked.where("not base_failed and not spared").join(good, "doc_id").groupBy("stratum", "rank").count()
+    part = risk / max(1, held.agg(F.count_distinct("stratum")).first()[0])
 
     def cutoff(key: tuple, rows: pa.Table) -> pa.Table:
-        counts = np.zeros(BINS, np.int64)
-        counts[rows["bin"].to_numpy()] = rows["count"].to_numpy()
-        best = strictest(counts, rate, part)
-        return pa.table({"stratum": [k.as_py() for k in key[:1]], "share": [k.as_py() for k in key[1:]],
-                         "cutoff": pa.array([None if best is None else best / BINS], pa.float64())})
+        counts = np.zeros(len(SHARES) * (BINS - 1) + 1, np.int64)
+        counts[rows["rank"].to_numpy()] = rows["count"].to_numpy()
+        return pa.table({"stratum": [key[0].as_py()], "cutoff": pa.array([strictest(counts, false_rejection, part)], pa.int32())})
 
-    return held.groupBy("stratum", "share").applyInArrow(cutoff, "stratum string, share string, cutoff double")
+    return held.groupBy("stratum").applyInArrow(cutoff, "stratum string, cutoff int")
 
 
 def apply_rules(documents: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, risk: float = RISK) -> DataFrame:
     """Counts of every document, ``base_failed`` and ``kept``."""
-    counted = materialize(text_counts(documents), documents.sparkSession, "text-counts")
-    cutoffs = fit_cutoffs(counted, labels, false_rejection, risk).groupBy("stratum").pivot("share", list(SHARES)).agg(F.first("cutoff"))
-    cutoffs = cutoffs.select("stratum", *[F.col(s).alias(f"{s}_cutoff") for s in SHARES])
-    rejected = F.lit(False)
-    for s in SHARES:
-        rejected |= F.coalesce(F.col(s) >= F.col(f"{s}_cutoff"), F.lit(False))
-    return counted.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
+    spark = documents.sparkSession
+    ranked = rank_documents(materialize(text_counts(documents), spark, "text-counts"), labels)
+    cutoffs = materialize(fit_cutoffs(ranked, labels, false_rejection, risk), spark, "cutoffs")
+    rejected = F.coalesce(F.col("rank") >= F.col("cutoff"), F.lit(False))
+    return ranked.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
