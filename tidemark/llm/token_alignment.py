@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import materialize
 
 #: Size of a block: characters of text, and documents (positions must fit into 16 bits).
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 BLOCK_DOCS = 1 << 15
 
 #: Single spaces between characters that are neither white space nor SentencePiece's sign for a space.
 _BETWEEN = re.compile("(?<=[^\\s▁]) (?=[^\\s▁])")
 
+#: How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _DOC = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string()}
 _POSTING = {"a": pa.int32(), "b": pa.int32(), "plane": pa.int32(), "held": pa.int64(), "bitmap": pa.binary()}
 _INVERTED = {"block": pa.int64(), "place": pa.int32()} | _DOC | _POSTING
@@ -70,44 +74,65 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Spelling:
+    """The bytes of a vocabulary's entries."""
+
+    def __init__(self, entries: list[bytes]):
+        self.data = np.frombuffer(b"".join(entries), np.uint8)
+        self.size = np.fromiter(map(len, entries), np.int64, len(entries))
+        self.start = np.cumsum(self.size) - self.size
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        size = self.size[ids]
+        return self.data[np.arange(size.sum()) + np.repeat(self.start[ids] - np.cumsum(size) + size, size)]
+
+
 class Aligner:
     """Both tokenizers and the bytes of their entries."""
 
     def __init__(self, byte_level: str, pieces: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces)
         byte = _byte_of_char()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        self.long = Tokenizer.from_file(byte_level)
+        self.long.encode_special_tokens = True
+        vocabulary = self.long.get_vocab(with_added_tokens=False)
+        entries = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(byte[c] for c in token)
+            entries[i] = bytes(byte[c] for c in token)
+        # Entries are numbered in the order of their merges, so tiktoken gives the same ids, several times faster on
+        # single words; but very long white space overflows its stack.
+        self.a = tiktoken.Encoding(byte_level, pat_str=_SPLIT, mergeable_ranks={x: i for i, x in enumerate(entries) if x}, special_tokens={})
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in x.lstrip("▁") for x in names):
             raise ValueError(f"{pieces} has pieces that reach over a space, so texts cannot be cut there")
-        self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self.a_bytes = Spelling(entries)
+        self.b_bytes = Spelling([bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)])
         # Ids as text, each before the sign that may follow it.
-        self.signs = np.array([f"{i}{sign}" for i in range(max(len(self.a_bytes), len(names))) for sign in ",|;"], object)
+        self.signs = np.array([f"{i}{sign}" for i in range(max(len(entries), len(names))) for sign in ",|;"], object)
 
     def align(self, texts: list[str]) -> Stretches:
-        """Texts that begin with a space.  Those that a tokenizer does not give back are not ``valid`` and have no tokens."""
-        ours = [x.ids for x in self.a.encode_batch(texts, add_special_tokens=False)]
-        theirs = self.b.encode([t[1:] for t in texts], num_threads=1)
+        """Texts, each read behind a space.  Those that a tokenizer does not give back are not ``valid`` and have no tokens."""
+        a, n_a = _flat(lambda part: [self._a_ids(f" {t}") for t in part], texts)
+        b, n_b = _flat(lambda part: self.b.encode(part, num_threads=1), texts)
         valid = np.ones(len(texts), bool)
-        for ids, table in ((ours, self.a_bytes), (theirs, self.b_bytes)):
-            if b"".join(map(table.__getitem__, chain.from_iterable(ids))) != "".join(texts).encode():
-                valid &= [b"".join(map(table.__getitem__, x)) == t.encode() for x, t in zip(ids, texts)]
+        whole = np.frombuffer((" " * bool(texts) + " ".join(texts)).encode(), np.uint8)
+        for ids, n, spelling in ((a, n_a, self.a_bytes), (b, n_b, self.b_bytes)):
+            if not np.array_equal(spelling.spell(ids), whole):
+                until = np.cumsum(n)
+                valid &= [spelling.spell(ids[i:j]).tobytes() == f" {t}".encode() for t, i, j in zip(texts, until - n, until)]
         if not valid.all():
-            ours, theirs = ([x if ok else [] for x, ok in zip(ids, valid)] for ids in (ours, theirs))
-        return self._link(valid, ours, theirs)
+            a, b, n_a, n_b = a[np.repeat(valid, n_a)], b[np.repeat(valid, n_b)], n_a * valid, n_b * valid
+        return self._link(valid, a, n_a, b, n_b)
+
+    def _a_ids(self, text: str) -> list[int]:
+        return self.a.encode_ordinary(text) if len(text) < 1000 else self.long.encode(text, add_special_tokens=False).ids
 
-    def _link(self, valid: np.ndarray, ours: list[list[int]], theirs: list[list[int]]) -> Stretches:
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ours, theirs))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ours, n_a), (theirs, n_b)))
-        end_a, end_b = (np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[ids]) for ids, table in ((a, self.a_bytes), (b, self.b_bytes)))
+    def _link(self, valid: np.ndarray, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> Stretches:
+        end_a, end_b = np.cumsum(self.a_bytes.size[a]), np.cumsum(self.b_bytes.size[b])
         ends = np.intersect1d(end_a, end_b, assume_unique=True)
         group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
         # All tokens in the order of the description: the groups one by one, A before B.
@@ -135,17 +160,38 @@ class Aligner:
         return Stretches(valid, np.stack([n_a, n_b, np.diff(until), np.diff(total[first])]), groups, first, pair, times)
 
 
+def _flat(encode, texts: list[str], step: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and the number of each text's."""
+    ids, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(0, len(texts), step):
+        part = encode(texts[i:i + step])
+        n.append(np.fromiter(map(len, part), np.int64, len(part)))
+        ids.append(np.fromiter(chain.from_iterable(part), np.int64, n[-1].sum()))
+    return np.concatenate(ids), np.concatenate(n)
+
+
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-class _Numbered(dict):
-    """Numbers new keys from 0 on."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = n = len(self)
-        return n
+def _cut(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct stretches between single spaces, those of all texts in a row, and the number of each text's."""
+    split = pc.split_pattern(pa.array([t or None for t in texts], pa.large_string()), " ")
+    words = split.flatten().dictionary_encode()
+    names, own = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+    length = pc.fill_null(pc.list_value_length(split), 0).to_numpy().astype(np.int64)
+    # Texts with a space beside other white space are cut again: there it belongs to the stretch before it.
+    loose = np.array([not w or w.strip() != w or "▁" in (w[0], w[-1]) for w in names], bool)
+    if loose.any():
+        number = {w: i for i, w in enumerate(names)}
+        parts = np.split(own, np.cumsum(length)[:-1])
+        for d in np.unique(np.repeat(np.arange(len(texts)), length)[loose[own]]).tolist():
+            parts[d] = np.array([number.setdefault(w, len(number)) for w in _BETWEEN.split(texts[d])])
+        names, own, length = list(number), np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+    used = np.zeros(len(names), bool)
+    used[own] = True
+    return [w for w, u in zip(names, used.tolist()) if u], (np.cumsum(used) - 1)[own], length
 
 
 # Bitmaps ------------------------------------------------------------------------
@@ -198,18 +244,19 @@ def _rows(block: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
 
 
 def _invert_block(tools: Aligner, block: int, ids: list[int | None], texts: list[str | None]) -> Iterator[pa.RecordBatch]:
-    number = _Numbered()
-    cut = [[number[s] for s in _spaced(t)] if t else [] for t in texts]
-    found = tools.align(list(number))
+    names, stretch, length = _cut(texts)
+    found = tools.align(names)
+    doc = np.repeat(np.arange(len(texts)), length)
     if not found.valid.all():
-        cut = [c if found.valid[c].all() else [] for c in cut]
-    docs = {"place": pa.array(np.arange(len(texts), dtype=np.int32)), "doc_id": pa.array(ids, pa.int64())}
-    docs["groups_sha256"] = pa.array([hashlib.sha256(";".join(map(found.groups.__getitem__, c)).encode()).hexdigest() if c else "" for c in cut], pa.string())
-    length = np.fromiter(map(len, cut), np.int64, len(cut))
-    doc, stretch = np.repeat(np.arange(len(cut)), length), np.fromiter(chain.from_iterable(cut), np.int64, length.sum())
+        whole = np.bincount(doc, ~found.valid[stretch], len(texts)) == 0
+        doc, stretch, length = doc[whole[doc]], stretch[whole[doc]], length * whole
     until = np.concatenate([[0], np.cumsum(length)])
+    groups, cuts = list(map(found.groups.__getitem__, stretch.tolist())), until.tolist()
+    docs = {"place": pa.array(np.arange(len(texts), dtype=np.int32)), "doc_id": pa.array(ids, pa.int64())}
+    docs["groups_sha256"] = pa.array([hashlib.sha256(";".join(groups[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(cuts, cuts[1:])], pa.string())
     for name, sizes in zip(("n_a", "n_b", "n_groups", "n_links"), found.sizes):
         docs[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(sizes[stretch])])[until]))
+    del groups
     yield _rows(block, docs)
 
     # Each distinct stretch of a document brings its pairs as often as it occurs.
@@ -229,11 +276,6 @@ def _invert_block(tools: Aligner, block: int, ids: list[int | None], texts: list
             yield _rows(block, columns)
 
 
-def _spaced(text: str) -> list[str]:
-    """A space and the text, cut before every single space between two words."""
-    return [f" {s}" for s in _BETWEEN.split(text)]
-
-
 def _inverter(byte_level: str, pieces: str, block_chars: int, block_docs: int):
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
