@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, staging
+from tidemark.plans import change_history, feed, staging
 from tidemark.session import configure
 from tidemark.sources.layers import replace_table
 from tidemark.sources.tables import read_table
@@ -46,6 +46,16 @@ def current_accounts_applying_deletes(spark: SparkSession, root: str) -> DataFra
     return feed.current_accounts_applying_deletes(_landing(spark, root))
 
 
+def current_customers_applying_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Current customer rows with source deletes taking effect."""
+    return feed.current_customers_applying_deletes(_landing(spark, root))
+
+
+def account_history_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every version an account ever had, from the change log, with deletes closing it."""
+    return change_history.account_history_from_changes(feed.decode_change_records(_messages(spark, root)))
+
+
 def transaction_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Transactions whose status changed after creation."""
     return feed.transaction_status_changes(staging.stg_transactions(_landing(spark, root)))

@@ -96,6 +96,11 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     return c.unionByName(a)
 
 
+def transactions_with_account_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact transaction with its account's owner, status and balance as they were when it happened."""
+    return reports.transactions_with_account_at_time(_fact(spark, root), read_table(spark, root, "account_history"))
+
+
 # Data quality ---------------------------------------------------------------
 
 def _model_tables(spark: SparkSession, root: str) -> quality.ModelTables:

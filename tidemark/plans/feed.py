@@ -159,6 +159,40 @@ def current_accounts_applying_deletes(landing: DataFrame) -> DataFrame:
         "updated_at")
 
 
+def customer_of_record() -> Column:
+    """Customer of a parsed customer change: from ``after``, else ``before``, else the record key."""
+    return F.coalesce(
+        try_integer(payload_path("_v", "after.customer_id")),
+        try_integer(payload_path("_v", "before.customer_id")),
+        try_integer(payload_path(parse_payload("kafka_key"), "customer_id")),
+    )
+
+
+def latest_customer_records(landing: DataFrame) -> DataFrame:
+    """Each customer's latest change by log position, with its operation.
+
+    Only records whose payload is a JSON object count: a tombstone or a broken payload neither removes nor revives a customer.
+    """
+    p = staging.parsed_changes(landing, "customers").where(F.try_variant_get("_v", "$", "map<string,variant>").isNotNull())
+    rows = p.select(
+        customer_of_record().alias("customer_id"),
+        *[payload_path("_v", f"after.{c}").alias(c) for c in ("first_name", "last_name", "email", "phone")],
+        try_timestamp(payload_path("_v", "after.created_at")).alias("created_at"),
+        try_timestamp(payload_path("_v", "after.updated_at")).alias("updated_at"),
+        payload_path("_v", "op").alias("operation"),
+        try_integer(payload_path("_v", "source.lsn")).alias("source_lsn"),
+        "kafka_partition", "kafka_offset", "ingestion_timestamp",
+    )
+    return latest_per_key(rows, ["customer_id"], desc_nulls_first(
+        "source_lsn", "updated_at", "kafka_partition", "kafka_offset", "ingestion_timestamp"), drop_null_keys=True)
+
+
+def current_customers_applying_deletes(landing: DataFrame) -> DataFrame:
+    """Latest customer rows where a source delete removes the customer."""
+    return latest_customer_records(landing).where(~F.col("operation").eqNullSafe("d")).select(
+        "customer_id", "first_name", "last_name", "email", "phone", "created_at", "updated_at")
+
+
 def _ordering_key(*names: str) -> Column:
     """Struct that sorts ascending with NULLs first on each column."""
     parts = []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import to_ts, zero_fill
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.timeline import versions_at
 from tidemark.plans import gold
 
 # Far-future stand-in for an open validity end when ordering or comparing ends.
@@ -187,3 +188,17 @@ def history_gaps(history: DataFrame, key: str, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"), "entity_id", "gap_start", "gap_end",
         ((F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp")))
          / 1e6).alias("gap_seconds"))
+
+
+def transactions_with_account_at_time(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact row with its account's owner, status and balance as they were at the transaction's time.
+
+    The fact's own account columns hold what was current when it was loaded.  Of overlapping versions the one started last counts.
+    """
+    tx = fact.select("transaction_id", "account_id", "transaction_date", "amount")
+    found = versions_at(tx, history.select(
+        "account_id", "customer_id", "account_type", "account_status", "currency", "balance", "updated_at", "source_lsn",
+        "kafka_partition", "kafka_offset", "dbt_valid_from", "dbt_valid_to"), "account_id", "transaction_date", "dbt_valid_from", "dbt_valid_to",
+        ties=("updated_at", "source_lsn", "kafka_partition", "kafka_offset"))
+    columns = ("customer_id", "account_type", "account_status", "currency", "balance")
+    return found.select(*tx.columns, *(F.col(f"version.{c}").alias(c) for c in columns), F.col("version.dbt_valid_from").alias("valid_from"))
