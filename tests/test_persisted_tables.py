@@ -7,7 +7,7 @@ from tidemark import schemas
 from tidemark.jobs import models
 from tidemark.plans import gold, reports
 from tidemark.session import scratch_dir
-from tidemark.sources.day_tables import read_days, write_days
+from tidemark.sources.day_tables import changed_days, days_holding, read_days, write_days
 
 SCHEMA = schemas.TABLES["transaction_facts"]
 
@@ -39,6 +39,18 @@ def test_a_transaction_that_changes_day_leaves_its_old_day(spark):
     assert {f.rsplit("/", 1)[0] for f in read_days(spark, table, SCHEMA, {"2025-03-02"}).inputFiles()} == before
 
 
+def test_a_merge_finds_the_days_it_must_open_by_their_keys(spark):
+    table = scratch_dir(spark, "fact-test")
+    write_days(_fact(spark, [(f"{d}-{n}", d, 1) for d in range(1, 9) for n in range(50)]), spark, table, "transaction_date", "transaction_id")
+    ids = lambda *keys: spark.createDataFrame([(k,) for k in keys], "transaction_id string")
+    assert days_holding(spark, table, ids("3-7", "5-49", "9-1")) == {"2025-03-03", "2025-03-05"}
+    assert days_holding(spark, table, ids("x")) == set()
+    models.persist_fact(spark, table, _fact(spark, [("3-7", 4, 2)]))
+    assert changed_days(spark, table) == {"2025-03-03", "2025-03-04"}
+    assert days_holding(spark, table, ids("3-7")) == {"2025-03-04"}
+    assert _content(read_days(spark, table, SCHEMA, {"2025-03-03"}, back=1))[7] == ("3-15", 3, 1)
+
+
 def test_a_rebuild_does_not_disturb_the_merged_fact(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     first = sorted(map(str, models.fact_transactions(spark, root).collect()))

@@ -14,7 +14,7 @@ from tidemark import schemas
 from tidemark.plans import gold, replay, staging
 from tidemark.operators.history import merge_upsert, scd2_merge
 from tidemark.session import configure, scratch_dir
-from tidemark.sources.day_tables import day_name, read_days, write_days
+from tidemark.sources.day_tables import changed_days, day_name, days_holding, read_days, write_days
 from tidemark.sources.layers import layer_path, materialize, publish_version, replace_table
 from tidemark.sources.tables import read_table
 
@@ -111,14 +111,12 @@ def fact_baseline(spark: SparkSession, root: str, table: str) -> DataFrame:
 def persist_fact(spark: SparkSession, table: str, new_rows: DataFrame) -> DataFrame:
     """Merge ``new_rows`` into the published fact ``table`` and return the table read back.
 
-    Only the days that hold new rows or held replaced ones are written.  A day that loses all its rows
-    leaves the table.
+    Only the days that hold new rows or held replaced ones are opened and written.  A day that loses all its
+    rows leaves the table.
     """
     schema = schemas.TABLES["transaction_facts"]
-    target = read_days(spark, table, schema)
-    replaced = target.join(new_rows.select("transaction_id"), "transaction_id", "left_semi")
-    days = replaced.select(day_name("transaction_date").alias("day")).union(new_rows.select(day_name("transaction_date")))
-    changed = {r["day"] for r in days.distinct().collect()}
+    changed = {r["day"] for r in new_rows.select(day_name("transaction_date").alias("day")).distinct().collect()}
+    changed |= days_holding(spark, table, new_rows.select("transaction_id"))
     if changed:
         old = read_days(spark, table, schema, changed).select(*gold.FACT_COLUMNS)
         write_days(merge_upsert(old, new_rows, "transaction_id"), spark, table, "transaction_date", "transaction_id", changed)
@@ -135,6 +133,23 @@ def fact_transactions(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_
     return persist_fact(spark, table, new_rows)
 
 
+def fraud_flag_changes(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Transactions whose fraud flag changed between two refreshes because late rows joined their account's hour.
+
+    The second refresh loads the next day's landing records on top.  Its merge leaves most days of the fact as they
+    are, so only the days it wrote are read and compared.
+    """
+    configure(spark, root)
+    table, schema = scratch_dir(spark, "fact-refreshes"), schemas.TABLES["transaction_facts"]
+    write_days(read_table(spark, root, "transaction_facts"), spark, table, "transaction_date", "transaction_id")
+    landed = _landing(spark, root).unionByName(read_table(spark, root, "next_landing_records"))
+    target = read_days(spark, table, schema)
+    new_rows = gold.fact_delta_rows(target, staging.stg_transactions(landed), _dims(spark, root)[1], run_ts)
+    persist_fact(spark, table, materialize(new_rows, spark, "fact-delta"))
+    days = changed_days(spark, table)
+    return gold.fraud_flag_changes(read_days(spark, table, schema, days, back=1), read_days(spark, table, schema, days))
+
+
 def account_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current accounts with gross activity from the fact; replaces gold.account_summary."""
     configure(spark, root)

@@ -21,7 +21,8 @@ from tidemark.jobs.loading import run_load
 from tidemark import schemas
 from tidemark.jobs.models import DEFAULT_RUN_TS, fact_baseline, persist_fact
 from tidemark.operators.history import scd2_merge
-from tidemark.plans import gold, quality, staging
+from tidemark.functions import parse_payload
+from tidemark.plans import gold, loading, quality, staging
 from tidemark.session import configure
 from tidemark.sources.layers import layer_path, materialize, publish_version, read_versioned, replace_table
 from tidemark.sources.tables import read_table
@@ -99,3 +100,67 @@ def incremental_refresh(spark: SparkSession, root: str, run_ts: str = DEFAULT_RU
     status = checks.agg(F.count(F.when(~F.col("passed"), 1)).alias("rows")).select(
         F.lit("run").alias("step"), F.lit("status").alias("table_name"), "rows", (F.col("rows") == 0).alias("passed"))
     return data.unionByName(report).unionByName(status)
+
+
+# A refresh that resumes ---------------------------------------------------------
+
+class Steps:
+    """The finished steps of one refresh: a step's table is kept when its write commits, and not computed again.
+
+    So a refresh that failed resumes behind its last finished step, and one that is replayed gives the same tables.
+    """
+
+    def __init__(self, spark: SparkSession, refresh: str):
+        self.spark, self.folder = spark, layer_path(spark, "refreshes", refresh)
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        finished = read_versioned(self.spark, f"{self.folder}/{name}", df.schema)
+        return finished if finished is not None else publish_version(df, self.spark, f"{self.folder}/{name}")
+
+
+def refresh_tables(spark: SparkSession, root: str, steps: Steps, run_ts: str) -> dict[str, dict[str, DataFrame]]:
+    """Raw log, silver, history, fact and marts of one refresh, by step and table; each reads what the earlier ones wrote."""
+    landing, audit = read_table(spark, root, "landing_records"), read_table(spark, root, "ingestion_audit")
+    outcomes = steps.table("outcomes", loading.attempted_outcomes(read_table(spark, root, "landing_files"), landing, audit))
+    earlier = loading.loaded_paths(audit).distinct().select(
+        "source_path", F.regexp_extract("source_path", "^[^/]+/([^/]+)/", 1).alias("table_name"), F.lit(True).alias("loadable"))
+    # The payload is parsed here, once; everything below reads the raw log.
+    raw = lambda files: loading.raw_log_rows(landing, files).withColumn("payload", parse_payload("payload"))
+    added, before = steps.table("raw_added", raw(outcomes)), steps.table("raw_before", raw(earlier))
+    log = before.unionByName(added)
+
+    silver = {name: steps.table(name, build(log)) for name, build in (
+        ("stg_customers", staging.stg_customers), ("stg_accounts", staging.stg_accounts), ("stg_transactions", staging.stg_transactions))}
+    history = {f"{entity}s_snapshot": steps.table(f"{entity}s_snapshot", scd2_merge(
+        read_table(spark, root, f"{entity}_history"), staging.without_deletes(silver[f"stg_{entity}s"]), f"{entity}_id", run_ts))
+        for entity in ("customer", "account")}
+    dim_c, dim_a = gold.dim_customers(history["customers_snapshot"]), gold.dim_accounts(history["accounts_snapshot"])
+    fact = steps.table("fact_transactions", gold.fact_incremental(read_table(spark, root, "transaction_facts"), silver["stg_transactions"], dim_a, run_ts))
+    marts = {name: steps.table(name, df) for name, df in (
+        ("account_summary", gold.account_summary(dim_a, fact)), ("customer_summary", gold.customer_summary(dim_c, dim_a, fact)),
+        ("fraud_monitoring", gold.fraud_monitoring(fact)))}
+    return {"raw_load": {f"bronze_{t}": added.where(F.col("table_name") == t) for t in staging.ENTITY_KEYS}, "silver": silver,
+            "history": history, "fact": {"fact_transactions": fact}, "marts": marts}
+
+
+def incremental_refresh_summary(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Rows per step and table of one refresh; for checks, the rows they find.
+
+    ``run_ts`` names the refresh: run again with the same one, it resumes or replays it.
+    """
+    configure(spark, root)
+    tables = refresh_tables(spark, root, Steps(spark, run_ts.replace(" ", "T").replace(":", "")), run_ts)
+    dim_c, dim_a = gold.dim_customers(tables["history"]["customers_snapshot"]), gold.dim_accounts(tables["history"]["accounts_snapshot"])
+    models = quality.ModelTables(tables["silver"] | tables["fact"] | tables["marts"] | {"dim_customers": dim_c, "dim_accounts": dim_a})
+    tables["checks"] = {
+        "check_unique": quality.unique_violations(models),
+        "check_not_null": quality.not_null_counts(models).where("not passed"),
+        "check_relationships": quality.relationship_violations(models),
+        "check_accepted_values": quality.accepted_value_violations(models),
+        "duplicate_current_customers": quality.duplicate_current_customers(dim_c),
+        "no_negative_account_balance": quality.no_negative_account_balance(dim_a),
+        "positive_transaction_amount": quality.positive_transaction_amount(models["fact_transactions"]),
+        "orphan_accounts": quality.orphan_accounts(dim_a, dim_c),
+    }
+    counts = [_count(df, step, name).withColumnRenamed("rows", "row_count") for step, of in tables.items() for name, df in of.items()]
+    return reduce(lambda a, b: a.unionByName(b), counts)

@@ -221,3 +221,21 @@ def fraud_monitoring(fact: DataFrame, high_value=HIGH_VALUE_AMOUNT, high_frequen
         F.col("transactions_per_hour").cast("bigint").alias("transactions_per_hour"),
         fraud_flag(F.col("amount"), F.col("transactions_per_hour"), high_value, high_frequency).alias("fraud_flag"),
     )
+
+
+def fraud_flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` whose flag changed because more rows joined their account's clock hour.
+
+    Both are states of the fact, or of those days in which it changed.  Rows that are new in their hour are not
+    listed: their flag is their first.
+    """
+    hour = lambda df: df.withColumn("_hour", hour_bucket("transaction_date"))
+    counts = lambda df, name: hourly_counts(df).select("account_id", F.col("hour_start").alias("_hour"), F.col("transactions").alias(name))
+    grown = counts(before, "previous_transactions_per_hour").join(counts(after, "transactions_per_hour"), ["account_id", "_hour"]).where(
+        "transactions_per_hour > previous_transactions_per_hour")
+    flags = (fraud_flag(F.col("amount"), F.col(c)) for c in ("previous_transactions_per_hour", "transactions_per_hour"))
+    rows = hour(after).join(grown, ["account_id", "_hour"]).withColumns(dict(zip(("previous_flag", "fraud_flag"), flags)))
+    changed = rows.where("previous_flag <> fraud_flag")
+    old = hour(before).select("transaction_id", "account_id", "_hour")
+    return changed.join(old, ["transaction_id", "account_id", "_hour"], "left_semi").select(
+        "transaction_id", "account_id", "transaction_date", "amount", "previous_transactions_per_hour", "transactions_per_hour", "previous_flag", "fraud_flag")

@@ -115,6 +115,7 @@ TABLES: dict[str, StructType] = {
     "bank_transactions": BANK_TRANSACTIONS,
     "change_messages": CHANGE_MESSAGES,
     "landing_records": LANDING_RECORDS,
+    "next_landing_records": LANDING_RECORDS,
     "landing_files": LANDING_FILES,
     "ingestion_audit": INGESTION_AUDIT,
     "customer_history": CUSTOMER_HISTORY,

@@ -25,7 +25,7 @@ WAREHOUSE_SETTING = "spark.tidemark.warehouse"
 DATASET_SETTING = "spark.tidemark.dataset"
 
 # Version of the warehouse layout; tables written by another layout are never read.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def dataset_key(root: str) -> str:

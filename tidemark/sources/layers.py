@@ -93,16 +93,18 @@ def _new_version_name() -> str:
     return f"{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest published version of a versioned table, or None."""
+def latest_version(spark: SparkSession, table: str, back: int = 0) -> str | None:
+    """Folder of the newest published version of a versioned table (or the one ``back`` before it), or None."""
     for name in reversed(list_dirs(spark, table)):
         if name.startswith(_VERSION_PREFIX) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            return f"{table}/{name}"
+            if not back:
+                return f"{table}/{name}"
+            back -= 1
     return None
 
 
-def read_versioned(spark: SparkSession, table: str, schema) -> DataFrame | None:
-    version = latest_version(spark, table)
+def read_versioned(spark: SparkSession, table: str, schema, back: int = 0) -> DataFrame | None:
+    version = latest_version(spark, table, back)
     if version is None:
         return None
     return spark.read.schema(schema).parquet(version)

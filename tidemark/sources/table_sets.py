@@ -23,12 +23,12 @@ def _in_force(spark: SparkSession, name: str) -> dict[str, str]:
     return {r.table_name: r.path for r in record.collect()} if record is not None else {}
 
 
-def publish_together(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> None:
+def publish_together(spark: SparkSession, name: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
     """Write all ``tables`` of the set ``name``, then publish them at once; tables not given stay as they are."""
     paths = _in_force(spark, name)
     for table, df in tables.items():
         path = f"{layer_path(spark, name, table)}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.partitionBy(*(partition_by or {}).get(table, [])).parquet(path)
         paths[table] = path
     publish_version(spark.createDataFrame(sorted(paths.items()), _RECORD).coalesce(1), spark, layer_path(spark, name, "in-force"))
 
