@@ -56,6 +56,11 @@ def account_history_from_changes(spark: SparkSession, root: str) -> DataFrame:
     return change_history.account_history_from_changes(feed.decode_change_records(_messages(spark, root)))
 
 
+def unexplained_balance_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose balance moved by another amount than their completed transactions explain."""
+    return feed.unexplained_balance_changes(feed.decode_change_records(_messages(spark, root)))
+
+
 def transaction_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Transactions whose status changed after creation."""
     return feed.transaction_status_changes(staging.stg_transactions(_landing(spark, root)))

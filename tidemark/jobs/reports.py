@@ -40,6 +40,11 @@ def daily_transaction_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_transaction_volume(_fact(spark, root))
 
 
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active customers, one row per day."""
+    return reports.active_customers(_fact(spark, root))
+
+
 def top_accounts_by_volume(spark: SparkSession, root: str) -> DataFrame:
     """The hundred accounts with the largest gross transaction amount."""
     return reports.top_accounts_by_volume(_fact(spark, root), 100)

@@ -11,6 +11,7 @@ from tidemark.functions import (
 )
 from tidemark.operators.dedup import desc_nulls_first, latest_per_key
 from tidemark.plans import staging
+from tidemark.plans.ledger import posting_legs
 
 # Row-image fields each source table declares.
 DECLARED_FIELDS = {
@@ -384,3 +385,25 @@ def fact_stale_statuses(fact: DataFrame, stg_tx: DataFrame) -> DataFrame:
     j = fact.select("transaction_id", "account_id", F.col("transaction_status").alias("fact_status"),
                     F.col("ingestion_timestamp").alias("fact_ingested_at")).join(latest, "transaction_id")
     return j.where(~F.col("fact_status").eqNullSafe(F.col("landed_status")))
+
+
+def unexplained_balance_changes(changes: DataFrame) -> DataFrame:
+    """Accounts whose balance in the change feed moved by another amount than their completed transactions.
+
+    The opening balance is that of the first load or insert, which already holds the transactions loaded with it.  Sums and
+    first and last balances are taken before anything is joined, so a busy account costs one row a task.
+    """
+    accounts = staging.account_changes(changes).where("account_id is not null and balance is not null and source_lsn is not null")
+    place = F.struct("source_lsn", "kafka_partition", "kafka_offset")
+    balances = accounts.groupBy("account_id").agg(
+        F.min_by("balance", F.when(F.col("cdc_operation").isin("r", "c"), place)).alias("opening_balance"),
+        F.max_by("balance", place).alias("latest_balance")).where("opening_balance is not null")
+    staged = staging.stg_transactions(changes)
+    loaded = staged.where("cdc_operation = 'r'").select("transaction_id").distinct()
+    posted = staging.latest_transactions(staging.without_deletes(staged)).join(loaded, "transaction_id", "left_anti")
+    sums = posting_legs(posted, "decimal(18,2)").groupBy("account_id").agg(F.sum("leg_amount").alias("posted"))
+    amount = F.coalesce("posted", F.lit(0)).cast("decimal(38,2)")
+    moved = (F.col("latest_balance") - F.col("opening_balance")).cast("decimal(38,2)")
+    return balances.join(sums, "account_id", "left").select(
+        "account_id", "opening_balance", "latest_balance", amount.alias("posted_amount"),
+        (moved - amount).cast("decimal(38,2)").alias("difference")).where("difference <> 0")

@@ -26,7 +26,7 @@ REQUIRED = {
 }
 
 
-def posting_legs(transactions: DataFrame) -> DataFrame:
+def posting_legs(transactions: DataFrame, money: str = "decimal(16,2)") -> DataFrame:
     """Signed legs of completed transactions with an amount.
 
     A deposit credits its account, a withdrawal debits it, and a transfer debits
@@ -34,7 +34,7 @@ def posting_legs(transactions: DataFrame) -> DataFrame:
     at most two legs, so the work is linear in the input.
     """
     t = transactions.where((F.col("transaction_status") == POSTED_STATUS) & F.col("amount").isNotNull())
-    amount = F.col("amount").cast("decimal(16,2)")
+    amount = F.col("amount").cast(money)
     ty = F.col("transaction_type")
     credit, debit = F.lit("credit"), F.lit("debit")
     first_kind = F.when(ty == "DEPOSIT", credit).when(ty.isin("WITHDRAWAL", "TRANSFER"), debit)
@@ -47,7 +47,7 @@ def posting_legs(transactions: DataFrame) -> DataFrame:
                  F.explode(legs).alias("leg")).where(F.col("leg.kind").isNotNull())
     signed = F.when(F.col("leg.kind") == "credit", F.col("_amount")).otherwise(-F.col("_amount"))
     return t.select("leg.account_id", "transaction_id", "transaction_date", "transaction_type", "leg.kind",
-                    signed.cast("decimal(16,2)").alias("leg_amount"))
+                    signed.cast(money).alias("leg_amount"))
 
 
 def ledger_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

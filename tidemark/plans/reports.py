@@ -202,3 +202,24 @@ def transactions_with_account_at_time(fact: DataFrame, history: DataFrame) -> Da
         ties=("updated_at", "source_lsn", "kafka_partition", "kafka_offset"))
     columns = ("customer_id", "account_type", "account_status", "currency", "balance")
     return found.select(*tx.columns, *(F.col(f"version.{c}").alias(c) for c in columns), F.col("version.dbt_valid_from").alias("valid_from"))
+
+
+def active_customers(fact: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
+    """Distinct customers with a transaction in the 1, 7 and 30 days up to each day, one row per day.
+
+    A customer counts from each active day until the window has passed or the next active day takes over, so a window's
+    counts are the running sum of who joins and leaves on each day.  No customer is repeated for every day of a window.
+    """
+    windows = windows or {"daily_active": 1, "weekly_active": 7, "monthly_active": 30}
+    active = fact.where("customer_id is not null and transaction_date is not null").select(
+        "customer_id", F.to_date("transaction_date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    spans = active.withColumn("next", following)
+    leaves = lambda days: F.least(F.date_add("day", days), F.col("next"))
+    steps = F.array(*[F.struct(day.alias("day"), *[F.lit(step if name == own else 0).alias(name) for name in windows])
+                      for own, days in windows.items() for day, step in ((F.col("day"), 1), (leaves(days), -1))])
+    changes = spans.select(F.explode(steps).alias("s")).select("s.*").groupBy("day").agg(*[F.sum(name).alias(name) for name in windows])
+    # From here on there is one row for each calendar day.
+    days = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(name).over(running), F.lit(0)).cast("bigint").alias(name) for name in windows])
