@@ -3,6 +3,9 @@
 Documents without a recognisable language go, one document of each group of near copies stays, documents
 that hold benchmark items go, secrets are masked, and the rest is planned as a mixture of its sources.
 Every stage reads what the one before wrote.
+
+Defined cases: extra columns stay as they are, whatever their names; texts without a letter or missing ones go in the
+first stage; rows without an id are documents of their own; of rows equal in id and text one stays; no documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from tidemark.llm.storage import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language; a missing ``lang`` is filled with the predicted one."""
-    known = predict(docs, learn(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Columns of the input that are named like the prediction's step aside meanwhile.
+    aside = {c: f"_{c}_of_input" for c in ("lang_pred", "score") if c in docs.columns}
+    rows = docs.withColumnsRenamed(aside)
+    known = predict(rows, learn(rows)).where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return known.drop("lang_pred", "score").withColumnsRenamed({b: a for a, b in aside.items()}).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    masked = redact_secrets(docs)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def plan_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

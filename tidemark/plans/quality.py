@@ -117,39 +117,48 @@ def orphan_accounts(dim_acc: DataFrame, dim_cust: DataFrame) -> DataFrame:
     return dim_acc.join(known, "customer_id", "left_anti").select("account_sk", "account_id", "customer_id")
 
 
+def _row_checks(t: ModelTables, table: str) -> DataFrame | None:
+    """All checks that need only the rows of ``table`` themselves, counted in one pass over it."""
+    counts = {f"not_null:{table}.{c}": F.count_if(F.col(c).isNull()) for tab, columns in NOT_NULL if tab == table for c in columns}
+    for tab, column, accepted in ACCEPTED:
+        if tab == table:
+            counts[f"accepted_values:{table}.{column}"] = F.count_distinct(F.when(~F.col(column).isin(accepted), F.col(column)))
+    if table == "dim_accounts":
+        counts["test:no_negative_account_balance"] = F.count_if(F.col("balance") < 0)
+    if table == "fact_transactions":
+        counts["test:positive_transaction_amount"] = F.count_if(F.col("amount") <= 0)
+    if not counts:
+        return None
+    row = t[table].agg(*[n.alias(f"c{i}") for i, n in enumerate(counts.values())])
+    pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").cast("bigint").alias("failures")) for i, name in enumerate(counts)])
+    return row.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+def _key_checks(t: ModelTables, table: str) -> DataFrame | None:
+    """All columns of ``table`` that must be unique: how many of their values several rows hold, in one pass over it."""
+    columns = [c for tab, c in UNIQUE if tab == table]
+    if not columns:
+        return None
+    # Values are counted before they are shuffled, so repeated ones cost a row for each task.
+    values = t[table].select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("v"))
+    repeated = values.select("v.*").where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n")).where("n > 1")
+    found = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(f"_{c}"))])
+    totals = repeated.agg(*[F.count_if(F.col("column") == c).alias(f"_{c}") for c in columns])
+    return totals.select(F.explode(found).alias("column", "failures")).select(
+        F.concat(F.lit(f"unique:{table}."), "column").alias("check_name"), F.col("failures").cast("bigint").alias("failures"))
+
+
 def quality_report(t: ModelTables) -> DataFrame:
-    """One row per check: its name, number of failing rows or values, and whether it passed."""
-    unique = unique_violations(t).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    unique_all = t["fact_transactions"].sparkSession.createDataFrame(
-        [(a, b) for a, b in UNIQUE], "table_name string, column_name string")
-    unique_rows = unique_all.join(unique, ["table_name", "column_name"], "left").select(
-        F.concat(F.lit("unique:"), F.col("table_name"), F.lit("."), F.col("column_name")).alias("check_name"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"))
-    nn = not_null_counts(t).select(
-        F.concat(F.lit("not_null:"), F.col("table_name"), F.lit("."), F.col("column_name")).alias("check_name"),
-        F.col("null_rows").alias("failures"))
-    rel = relationship_violations(t).groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("n"))
-    rel_all = t["fact_transactions"].sparkSession.createDataFrame(
-        [(c, cc) for c, cc, _, _ in RELATIONSHIPS], "child_table string, child_column string")
-    rel_rows = rel_all.join(rel, ["child_table", "child_column"], "left").select(
-        F.concat(F.lit("relationships:"), F.col("child_table"), F.lit("."), F.col("child_column")).alias("check_name"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"))
-    acc = accepted_value_violations(t).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    acc_all = t["fact_transactions"].sparkSession.createDataFrame(
-        [(a, b) for a, b, _ in ACCEPTED], "table_name string, column_name string")
-    acc_rows = acc_all.join(acc, ["table_name", "column_name"], "left").select(
-        F.concat(F.lit("accepted_values:"), F.col("table_name"), F.lit("."), F.col("column_name")).alias("check_name"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures"))
-    tests = [
-        ("duplicate_current_customers", duplicate_current_customers(t["dim_customers"])),
-        ("no_negative_account_balance", no_negative_account_balance(t["dim_accounts"])),
-        ("positive_transaction_amount", positive_transaction_amount(t["fact_transactions"])),
-        ("orphan_accounts", orphan_accounts(t["dim_accounts"], t["dim_customers"])),
-    ]
-    test_rows = _union([df.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-                        .select(F.lit(f"test:{name}").alias("check_name"), "failures") for name, df in tests])
-    out = _union([unique_rows, nn, rel_rows, acc_rows, test_rows])
-    return out.withColumn("passed", F.col("failures") == 0)
+    """One row per check: its name, number of failing rows or values, and whether it passed.
+
+    A table is read once for all checks of its rows and once for all its keys, whatever their number.
+    """
+    parts = [check(t, table) for table in t.tables for check in (_row_checks, _key_checks)]
+    count = lambda df, name: df.agg(F.count("*").alias("failures")).select(F.lit(name).alias("check_name"), "failures")
+    parts += [count(check_relationships(t[c], c, cc, t[p], pc), f"relationships:{c}.{cc}") for c, cc, p, pc in RELATIONSHIPS]
+    parts.append(count(duplicate_current_customers(t["dim_customers"]), "test:duplicate_current_customers"))
+    parts.append(count(orphan_accounts(t["dim_accounts"], t["dim_customers"]), "test:orphan_accounts"))
+    return _union([p for p in parts if p is not None]).withColumn("passed", F.col("failures") == 0)
 
 
 def model_tables(stg_c: DataFrame, stg_a: DataFrame, stg_t: DataFrame, dim_c: DataFrame, dim_a: DataFrame,
