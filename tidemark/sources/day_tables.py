@@ -4,7 +4,7 @@ A run writes the days it changes to new folders and then publishes a new list in
 lost all their rows leave the list; all other days keep their folders, so nothing is copied, and a run
 that fails half-way changes nothing that readers see.
 
-Beside each day's rows lie the hashes of their keys.  A merge reads these, eight bytes a row, to see
+Beside the rows lie the hashes of their keys.  A merge reads these, eight bytes a row, to see
 which days hold a row that it replaces, and opens no others.
 """
 
@@ -22,7 +22,7 @@ _LIST = "day string, folder string"
 _DAY = "day="
 _NO_DAY = "none"
 _KEYS = "-keys"
-_KEY_ROWS = "key long, of_day string"
+_KEY_ROWS = "key long, day string, folder string"
 
 
 def day_name(timestamp: str) -> Column:
@@ -60,11 +60,13 @@ def changed_days(spark: SparkSession, table: str) -> set[str]:
 
 def days_holding(spark: SparkSession, table: str, keys: DataFrame) -> set[str]:
     """Days of the published table that hold one of ``keys`` (its only column); at most some days too many."""
-    paths = [f"{table}/{folder}{_KEYS}/{_DAY}{day}" for day, folder in sorted((_folders(spark, table) or {}).items())]
-    if not paths:
+    folders = _folders(spark, table)
+    if not folders:
         return set()
-    held = spark.read.schema(_KEY_ROWS).parquet(*paths)
-    return {r["of_day"] for r in held.join(keys.select(F.xxhash64(*keys.columns).alias("key")), "key", "left_semi").select("of_day").distinct().collect()}
+    held = spark.read.schema(_KEY_ROWS).parquet(*sorted({f"{table}/{folder}{_KEYS}" for folder in folders.values()}))
+    found = held.join(keys.select(F.xxhash64(*keys.columns).alias("key")), "key", "left_semi").select("day", "folder").distinct()
+    # A run's folder also has keys of days that a later run has replaced.
+    return {r["day"] for r in found.collect() if folders.get(r["day"]) == r["folder"]}
 
 
 def write_days(rows: DataFrame, spark: SparkSession, table: str, timestamp: str, key: str, changed: set[str] | None = None) -> None:
@@ -73,8 +75,7 @@ def write_days(rows: DataFrame, spark: SparkSession, table: str, timestamp: str,
     (rows.withColumn("day", day_name(timestamp)).repartitionByRange("day", key)
      .write.partitionBy("day").parquet(f"{table}/{folder}"))
     keys = spark.read.schema(StructType([rows.schema[key], StructField("day", StringType())])).parquet(f"{table}/{folder}")
-    (keys.select(F.xxhash64(key).alias("key"), F.col("day").alias("of_day"), "day").repartitionByRange("day", "key")
-     .write.partitionBy("day").parquet(f"{table}/{folder}{_KEYS}"))
+    keys.select(F.xxhash64(key).alias("key"), "day", F.lit(folder).alias("folder")).write.parquet(f"{table}/{folder}{_KEYS}")
     kept = {} if changed is None else {d: f for d, f in (_folders(spark, table) or {}).items() if d not in changed}
     written = {name.removeprefix(_DAY): folder for name in list_dirs(spark, f"{table}/{folder}") if name.startswith(_DAY)}
     publish_version(spark.createDataFrame(sorted((kept | written).items()), _schema()).coalesce(1), spark, f"{table}/days")
