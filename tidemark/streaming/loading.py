@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import parse_payload
 from tidemark.plans import loading
-from tidemark.sources.layers import move_path, path_exists
+from tidemark.sources.landing_files import archive_files
+from tidemark.sources.layers import path_exists
 
 
 def landing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,10 +62,7 @@ def file_load_writer(listing: DataFrame, audit: DataFrame, state_dir: str, landi
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
                  .parquet(f"{state_dir}/bronze_{table}"))
             loading.audit_rows(outcomes, started, _now()).write.mode("append").parquet(audit_path)
-            for r in outcomes.where("loadable").select("source_path").collect():
-                src = f"{landing_dir}/{r['source_path']}"
-                if path_exists(spark, src):
-                    move_path(spark, src, f"{landing_dir}/processed/{r['source_path'][len('raw/'):]}")
+            archive_files(spark, landing_dir, outcomes.where("loadable"))
             outcomes.unpersist()
         finally:
             rows.unpersist()
