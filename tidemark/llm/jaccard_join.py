@@ -21,9 +21,9 @@ from all that are similar to it, by the triangle inequality of the Jaccard dista
 
 Bands have more segments than they need, so similar sets have several signatures in common; how many
 at least follows from a set's non-empty segments, and pairs with fewer are not looked at.  For the
-same reason, signatures that very many different sets share (those made of common lines) may be
-ignored by sets that need others too, or have at least ``ENOUGH`` others; the rest, sets that are
-little more than common passages, are compared within those groups all the same.
+same reason, signatures that very many different sets share (those made of common lines) may be passed
+over, unless both sets of a pair have so many of them that they may share no others.  Such sets are
+compared if they have one of their rarest shingles in common, which similar sets always do.
 
 Defined cases: a missing or empty text is an empty set without links; texts with fewer than five words
 are one shingle; a missing ``doc_id`` counts as the largest and stays missing; extra columns are ignored.
@@ -46,11 +46,8 @@ from tidemark.llm.words import BLOCK_DOCS, grams, ids_of, in_blocks, member, mix
 SHINGLE = 5
 #: Sets of one size band differ by less than this factor, the least size ratio of similar sets.
 BAND = 1.25
-#: Signatures shared by more components than this may be ignored where others suffice.
+#: Signatures shared by more components than this are common.
 COMMON = 32
-#: So many other signatures suffice.  The universe is cut at random, and even the least similar sets agree in 39 % of
-#: their segments on average: the chance that they agree in none of 20 is one in 20,000, and most pairs meet in two bands.
-ENOUGH = 20
 #: Segments beyond those needed.
 SLACK = 8
 #: How close a set is to a central one.
@@ -135,14 +132,15 @@ def _signature_rows(table: pa.Table) -> pa.Table:
     ``parts`` is the number of the set's signatures in the band, ``need`` how many of them a similar set has at least.
     """
     key, bounds = shingles(table["text"])
-    node = nodes_of(key, bounds)
+    node, size = nodes_of(key, bounds), np.diff(bounds)
     out = {"signature": [np.zeros(0, np.int64)], "node": [np.zeros(0, np.int64)], "parts": [np.zeros(0, np.int32)], "need": [np.zeros(0, np.int32)]}
     for level, differ, which, part, total in _parts(key, bounds, node):
         parts = np.bincount(which, minlength=len(node))[which].astype(np.int32)
         out["signature"].append((mix(total + mix(part)) & ~np.uint64(127) | np.uint64(level)).view(np.int64))
         out["node"].append(node[which].view(np.int64))
         out["parts"].append(parts)
-        out["need"].append(parts - np.int32(differ))
+        # A similar set has at most five members for four of this one, so the two differ in no more than a quarter of this one's size.
+        out["need"].append(parts - np.minimum(differ, size[which] // 4).astype(np.int32))
     return pa.table({k: pa.array(np.concatenate(v)) for k, v in out.items()})
 
 
@@ -182,18 +180,29 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(link, pa.bool_()))
 
 
-def _with_sets(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the shingles of both sets, ``one`` and ``two``."""
-    spark = pairs.sparkSession
-    pairs = materialize(pairs, spark, "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _shingles_of(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``shingles`` of each ``node``."""
     # Copies of a set stand in several blocks; one of them is read.
     wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("block").alias("block"))
-    whole = materialize(docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_wanted_sets, "node long, shingles binary"), spark, "sets")
+    found = docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_wanted_sets, "node long, shingles binary")
+    return materialize(found, nodes.sparkSession, "sets")
+
+
+def _with_sets(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the shingles of both sets, ``one`` and ``two``."""
+    pairs = materialize(pairs, pairs.sparkSession, "pairs")
+    whole = _shingles_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), docs, sets)
     return (pairs.join(whole.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
             .join(whole.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b").select("a", "b", "one", "two"))
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, packed in zip(batch["node"], batch["shingles"]):
+            key = np.frombuffer(packed.as_buffer(), np.int64)
+            yield pa.record_batch([pa.repeat(node, len(key)), pa.array(np.full(len(key), len(key))), pa.array(key)], ["node", "size", "shingle"])
+
+
 def _level() -> Column:
     return F.col("signature").bitwiseAND(127).alias("level")
 
@@ -241,33 +250,64 @@ def _links_by_difference(compared: DataFrame, roots: DataFrame) -> DataFrame:
             .where(9 * apart <= F.col("size") + F.col("other_size")).select("a", F.col("other").alias("b")).distinct())
 
 
-def _open_pairs(groups: DataFrame, central: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets in different components so far, not settled by a central set, that have enough signatures in common."""
-    spark = groups.sparkSession
-    rows = groups.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"), _level(), "parts", "need").distinct()
+def _open_sets(groups: DataFrame, central: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Signatures that sets of different components share so far, for each set that has enough of them to be similar to another.
+
+    ``common`` counts those of a set's that very many components share.
+    """
+    rows = groups.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"), _level(), "need").distinct()
     several = rows.groupBy("signature").agg(F.count_distinct("root").alias("roots")).where("roots > 1")
     known = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "close")
     close = F.when(F.col("node") == F.col("pivot"), SIMILAR).otherwise(F.coalesce("close", F.lit(UNKNOWN))).alias("close")
     rows = rows.join(several.join(central, "signature"), "signature").join(known, ["node", "pivot"], "left")
-    rows = materialize(rows.select("signature", "node", "root", "level", "parts", "need", "roots", close), spark, "open-groups")
-    common = rows.where(F.col("roots") > COMMON).groupBy("node", "level").agg(F.count("*").alias("common"))
-    ignored = F.coalesce("common", F.lit(0))
-    left = F.col("parts") - ignored
-    # Without its common signatures a set still shares the rest of those it needs; only if none need be left are they all used.
-    rows = rows.join(common, ["node", "level"], "left").select(
-        "signature", "node", "root", "level", "need", "roots", "close",
-        F.when(ignored == 0, F.col("need")).otherwise(F.greatest(F.col("need") - ignored, F.floor((left - 10) / 10), F.lit(1))).alias("rest"),
-        ((ignored >= F.col("need")) & (left < ENOUGH)).alias("tight"))
-    rows = materialize(rows.where((F.col("roots") <= COMMON) | F.col("tight")), spark, "open-sets")
-    other = rows.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "need", "rest", "tight", "close")))
-    need = F.when(F.col("tight") & F.col("other_tight"), F.greatest("need", "other_need")).otherwise(F.greatest("rest", "other_rest"))
+    of_set = Window.partitionBy("node", "level")
+    rows = rows.select("signature", "node", "root", "level", "need", "roots", close, F.count("*").over(of_set).alias("open"),
+                       F.count_if(F.col("roots") > COMMON).over(of_set).alias("common"))
+    return materialize(rows.where("open >= need"), groups.sparkSession, "open-sets")
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of sets in different components, not settled by a central set, that have enough signatures in common.
+
+    Only signatures that are not common count, so pairs are missing if both sets need no others (see ``_pairs_by_rare_shingles``).
+    """
+    rows = rows.where(F.col("roots") <= COMMON).select("signature", "node", "root", "level", "close", (F.col("need") - F.col("common")).alias("rest"))
+    other = rows.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "rest", "close")))
     # Sets near the central one have met by their differences, so one side of each pair is far from it or was not compared.
     loose = rows.where(F.col("close") <= FAR)
     pairs = loose.join(other.where(F.col("other_close") <= NEAR), "signature").where(f"root <> other_root and (other_close > {FAR} or node < other_node)")
     pairs = pairs.union(loose.where(F.col("close") == UNKNOWN).join(other.where(F.col("other_close") == SIMILAR), "signature").where("root <> other_root"))
     # A pair may meet in groups with different central sets, so its order must not depend on them.
-    pairs = pairs.groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), "level", need.alias("need"))
-    return pairs.agg(F.count("*").alias("n")).where("n >= need").select("a", "b").distinct()
+    pairs = pairs.groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), "level",
+                          F.greatest("rest", "other_rest").alias("rest"))
+    return pairs.agg(F.count("*").alias("n")).where("n >= rest").select("a", "b").distinct()
+
+
+def _pairs_by_rare_shingles(rows: DataFrame, compared: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets in different components that may be similar by common signatures alone.
+
+    Similar sets share four fifths of the larger one, so both have a shingle in common among the fifth, and one more,
+    that comes first in any order of all shingles.  Those held by the fewest components come first here.
+    Pairs that a central set has settled are left out.
+    """
+    nodes = materialize(rows.where("common >= need").select("node", "root").distinct(), rows.sparkSession, "common-sets")
+    single = _shingles_of(nodes.select("node"), docs, sets).mapInArrow(_single_shingles, "node long, size long, shingle long").join(nodes, "node")
+    single = materialize(single, rows.sparkSession, "single-shingles")
+    held = single.groupBy("shingle").agg(F.count_distinct("root").alias("roots"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("roots", "shingle"))
+    first = single.join(held, "shingle").withColumn("place", place).where("5 * (place - 1) <= size and roots > 1")
+    central = lambda close: F.collect_set(F.when(close, F.col("b")))
+    known = compared.groupBy(F.col("a").alias("node")).agg(
+        central(F.col("close") >= NEAR).alias("near"), central(F.col("close") == SIMILAR).alias("same"), central(F.col("close") == FAR).alias("far"))
+    with_self = lambda c: F.array_append(F.coalesce(c, F.array().cast("array<long>")), F.col("node")).alias(c)
+    first = first.join(known, "node", "left").select("shingle", "node", "root", "size", with_self("near"), with_self("same"),
+                                                     F.coalesce("far", F.array().cast("array<long>")).alias("far"))
+    first = materialize(first, rows.sparkSession, "rare-shingles")
+    other = first.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "near", "same", "far")))
+    pairs = first.join(other, "shingle").where(
+        "root <> other_root and node < other_node and 5 * size >= 4 * other_size and 5 * other_size >= 4 * size "
+        "and not arrays_overlap(near, other_near) and not arrays_overlap(same, other_far) and not arrays_overlap(far, other_same)")
+    return pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
 def similar_documents(documents: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -288,7 +328,9 @@ def similar_documents(documents: DataFrame, block_docs: int = BLOCK_DOCS) -> Dat
     links = compared.where(F.col("close") == SIMILAR).select("a", "b")
     roots = materialize(components(links), spark, "roots")
     near = materialize(_links_by_difference(compared, roots), spark, "similar")
-    more = materialize(_with_sets(_open_pairs(groups, central, compared, roots), docs, sets).mapInArrow(_similar, "a long, b long"), spark, "similar")
+    rows = _open_sets(groups, central, compared, roots)
+    pairs = _open_pairs(rows).union(_pairs_by_rare_shingles(rows, compared, docs, sets)).distinct()
+    more = materialize(_with_sets(pairs, docs, sets).mapInArrow(_similar, "a long, b long"), spark, "similar")
     roots = materialize(components(roots.select("node", "root").union(near).union(more).toDF("a", "b")), spark, "roots")
     # An empty set has no links, not even with its copies.
     full = sets.where("n_shingles > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "n_shingles", "root")
