@@ -52,3 +52,9 @@ def test_core_plans_avoid_nested_loops_cartesians_and_python(tables):
         plan = _plan(df)
         for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, bad
+
+
+def test_message_texts_are_not_moved_to_find_unlanded_messages(tables):
+    missing = feed.unlanded_messages(tables["change_messages"], tables["landing_records"])
+    above = missing._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[0]
+    assert "length(value" not in above
