@@ -21,13 +21,22 @@ from tidemark.plans import loading
 from tidemark.sources.landing_files import archive_files
 from tidemark.sources.layers import path_exists
 
+#: Landing files are small and a batch has a fixed cost of several jobs, so batches are measured by size.
+BATCH_BYTES = 256 * 1024 * 1024
 
-def landing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of landing files under ``<landing_dir>/raw``, with ``source_file`` the path from ``raw/`` on."""
+
+def landing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Rows of landing files under ``<landing_dir>/raw``, with ``source_file`` the path from ``raw/`` on.
+
+    A batch takes files up to ``max_bytes_per_trigger``, or ``max_files_per_trigger`` files when that is given.
+    """
     reader = (spark.readStream.schema(schemas.LANDING_FILE).option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     df = reader.parquet(f"{landing_dir}/raw")
     return df.select(*schemas.LANDING_FILE.fieldNames(),
                      F.regexp_extract(F.col("_metadata.file_path"), r".*/(raw/.*)$", 1).alias("source_file"))
