@@ -418,6 +418,8 @@ def test_sliced_fact_replay_equals_full_replay(spark, tmp_path):
     dim = gold.dim_accounts(spark.createDataFrame([], schemas.ACCOUNT_HISTORY))
     sliced = replay.fact_replay(stg, dim, str(tmp_path / "a"))
     full = replay.fact_replay(stg, dim, str(tmp_path / "b"), sliced=False)
+    # A run publishes only the rows that it adds or replaces.
+    assert spark.read.parquet(str(tmp_path / "a")).count() <= stg.count()
     assert sorted(map(tuple, sliced.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
 
 

@@ -108,13 +108,10 @@ def fact_delta_rows(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts)
     return fact_rows(delta, dim_acc, run_ts)
 
 
-def merge_delta(fact: DataFrame, delta: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
-    """Merge already-selected delta changes into the fact: latest change per transaction replaces its row.
-
-    ``dim_acc`` holds one current version per account.
-    """
+def delta_rows(delta: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
+    """Fact rows of already-selected delta changes, one per transaction; ``dim_acc`` holds one current version per account."""
     latest = latest_per_key(delta, ["transaction_id"], desc_nulls_first(*TRANSACTION_ORDER))
-    return merge_upsert(fact.select(*FACT_COLUMNS), fact_rows(latest, dim_acc, run_ts, is_current=True), "transaction_id")
+    return fact_rows(latest, dim_acc, run_ts, is_current=True)
 
 
 def fact_incremental(fact: DataFrame, stg: DataFrame, dim_acc: DataFrame, run_ts) -> DataFrame:
