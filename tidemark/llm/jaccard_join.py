@@ -170,6 +170,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(differ, pa.list_(pa.int64()))], ["a", "b", "close", "size", "central", "differ"])
 
 
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How close each set ``a`` is to the central set ``b``."""
+    close = _with_sets(pairs, docs, sets).mapInArrow(_compare, "a long, b long, close int, size long, central long, differ array<long>")
+    return materialize(close, pairs.sparkSession, "compared-sets")
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         link = []
@@ -253,17 +259,42 @@ def _links_by_difference(compared: DataFrame, roots: DataFrame) -> DataFrame:
 def _open_sets(groups: DataFrame, central: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
     """Signatures that sets of different components share so far, for each set that has enough of them to be similar to another.
 
-    ``common`` counts those of a set's that very many components share.
+    ``pivot`` is the central set that most of a group's sets have been compared with, in this group or in others.
     """
     rows = groups.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"), _level(), "need").distinct()
     several = rows.groupBy("signature").agg(F.count_distinct("root").alias("roots")).where("roots > 1")
-    known = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "close")
-    close = F.when(F.col("node") == F.col("pivot"), SIMILAR).otherwise(F.coalesce("close", F.lit(UNKNOWN))).alias("close")
-    rows = rows.join(several.join(central, "signature"), "signature").join(known, ["node", "pivot"], "left")
+    rows = materialize(rows.join(several, "signature", "left_semi"), groups.sparkSession, "shared-signatures")
+    known = _known(compared, central)
+    met = rows.join(known, "node").groupBy("signature", "pivot").agg(F.count("*").alias("n"))
+    pivots = met.groupBy("signature").agg(F.max(F.struct("n", "pivot"))["pivot"].alias("pivot"))
+    return _unsettled(rows.join(pivots, "signature"), known)
+
+
+def _known(compared: DataFrame, central: DataFrame) -> DataFrame:
+    """How ``close`` each ``node`` is to each ``pivot`` that it was compared with; a central set is similar to itself."""
+    return compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "close").union(
+        central.select("pivot", "pivot", F.lit(SIMILAR)).distinct())
+
+
+def _unsettled(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` whose group holds a set of another component that the central set has not settled, if a set has enough of them.
+
+    Two sets are settled if both are near the central one, or one is similar to it and the other far: in this order of
+    closeness, if theirs add up to more than ``SIMILAR``.  ``roots`` counts the components left in a group, ``open`` the
+    groups left to a set, and ``common`` those of them that very many components share.
+    """
+    rows = rows.select("signature", "node", "root", "level", "need", "pivot").join(known, ["node", "pivot"], "left").withColumn(
+        "close", F.coalesce("close", F.lit(UNKNOWN)))
+    own = rows.groupBy("signature", "root").agg(F.min("close").alias("least"))
+    within = own.groupBy("signature").agg(F.array(*(F.count_if(F.col("least") <= k) for k in range(SIMILAR + 1))).alias("within"))
+    farthest = SIMILAR - F.col("close")
+    others = F.get("within", farthest) - (F.col("least") <= farthest).cast("int")
+    rows = rows.join(own, ["signature", "root"]).join(within, "signature").where(others > 0).drop("least", "within")
+    rows = materialize(rows, known.sparkSession, "unsettled")
     of_set = Window.partitionBy("node", "level")
-    rows = rows.select("signature", "node", "root", "level", "need", "roots", close, F.count("*").over(of_set).alias("open"),
-                       F.count_if(F.col("roots") > COMMON).over(of_set).alias("common"))
-    return materialize(rows.where("open >= need"), groups.sparkSession, "open-sets")
+    rows = rows.join(rows.groupBy("signature").agg(F.count_distinct("root").alias("roots")), "signature").select(
+        "*", F.count("*").over(of_set).alias("open"), F.count_if(F.col("roots") > COMMON).over(of_set).alias("common"))
+    return materialize(rows.where("open >= need"), known.sparkSession, "open-sets")
 
 
 def _open_pairs(rows: DataFrame) -> DataFrame:
@@ -323,12 +354,16 @@ def similar_documents(documents: DataFrame, block_docs: int = BLOCK_DOCS) -> Dat
         .where("first <> last").drop("first", "last"))
     groups = materialize(groups, spark, "signature-groups")
     central = materialize(_central_sets(groups), spark, "central-sets")
-    compared = _with_sets(_first_pairs(groups, central), docs, sets).mapInArrow(_compare, "a long, b long, close int, size long, central long, differ array<long>")
-    compared = materialize(compared, spark, "compared-sets")
+    compared = _compared(_first_pairs(groups, central), docs, sets)
     links = compared.where(F.col("close") == SIMILAR).select("a", "b")
     roots = materialize(components(links), spark, "roots")
-    near = materialize(_links_by_difference(compared, roots), spark, "similar")
     rows = _open_sets(groups, central, compared, roots)
+    # In a large group, one more comparison with the central set spares a set those with most of the others.
+    unmet = _compared(rows.where((F.col("close") == UNKNOWN) & (F.col("roots") > COMMON)).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(),
+                      docs, sets)
+    compared = compared.union(unmet)
+    rows = _unsettled(rows, _known(compared, central))
+    near = materialize(_links_by_difference(compared, roots).union(unmet.where(F.col("close") == SIMILAR).select("a", "b")), spark, "similar")
     pairs = _open_pairs(rows).union(_pairs_by_rare_shingles(rows, compared, docs, sets)).distinct()
     more = materialize(_with_sets(pairs, docs, sets).mapInArrow(_similar, "a long, b long"), spark, "similar")
     roots = materialize(components(roots.select("node", "root").union(near).union(more).toDF("a", "b")), spark, "roots")
