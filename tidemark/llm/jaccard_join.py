@@ -84,8 +84,13 @@ def shingles(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
             keys.append(grams(words, n)[0][words.first[one]] + np.uint64(n))
             docs.append(one)
     key, doc = np.concatenate(keys), np.concatenate(docs)
-    order = np.lexsort((key, doc))
-    key, doc = key[order], doc[order]
+    if len(docs) > 1:
+        order = np.argsort(doc, kind="stable")
+        key, doc = key[order], doc[order]
+    # Sorting each text's keys by themselves is several times faster than one sort by text and key.
+    at = np.searchsorted(doc, np.arange(len(size) + 1)).tolist()
+    for begin, end in zip(at, at[1:]):
+        key[begin:end].sort()
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
     key, doc = key[new], doc[new]
@@ -147,6 +152,8 @@ def _signature_rows(table: pa.Table) -> pa.Table:
 def _wanted_sets(table: pa.Table, wanted: pa.Table) -> pa.Table:
     if not table.num_rows or not wanted.num_rows:
         return pa.table({"node": pa.array([], pa.int64()), "shingles": pa.array([], pa.binary())})
+    # Only the texts asked for are cut into shingles; ids may repeat, so the sets are still compared.
+    table = table.filter(pa.array(np.isin(ids_of(table["doc_id"]), ids_of(wanted["doc_id"]))))
     key, bounds = shingles(table["text"])
     node, first = np.unique(nodes_of(key, bounds), return_index=True)
     mine = member(node, np.unique(unsigned(wanted["node"])))[0]
@@ -189,7 +196,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingles_of(nodes: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``shingles`` of each ``node``."""
     # Copies of a set stand in several blocks; one of them is read.
-    wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("block").alias("block"))
+    wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("block", "doc_id")).alias("copy")).select("node", "copy.*")
     found = docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_wanted_sets, "node long, shingles binary")
     return materialize(found, nodes.sparkSession, "sets")
 
